@@ -42,4 +42,4 @@ def approx_quantiles(
     probs_col = F.array(*[F.lit(p) for p in qs])
     return agg.select(
         F.posexplode(probs_col).alias("i", "q"), F.col("v")
-    ).select(F.col("q"), F.col("v").getItem(F.col("i")).cast(value_type).alias("price"))
+    ).select(F.col("q"), F.element_at(F.col("v"), F.col("i") + 1).cast(value_type).alias("price"))

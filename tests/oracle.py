@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -29,6 +30,13 @@ def _norm(v):
         return v
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if v is pd.NaT:
+        return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts
     if isinstance(v, np.generic):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
