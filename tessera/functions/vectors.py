@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.strings import col_of
 
-UNROLL_LIMIT = 128
+UNROLL_LIMIT = 32
 
 
 def _terms_sum(terms: list[Column]) -> Column:

@@ -29,7 +29,8 @@ def format_number(c) -> F.Column:
 
 
 # Quote-aware CSV options that keep every value exactly: RFC 4180 quote doubling, no
-# trimming on write, and multi-line records on read.
+# trimming on write, multi-line records on read; NULL is written as an empty field and
+# the empty string as "".
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -40,6 +41,10 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {
     "header": "true",
+    # Unquoted empty fields come back as this marker and turn into NULL; a quoted empty
+    # field ("") stays the empty string. The marker holds a NUL character, which the
+    # writer never leaves unquoted-empty.
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
