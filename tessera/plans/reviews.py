@@ -6,13 +6,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.strings import unsigned_int
+from tessera.ml.linreg import LinearRegressionGDModel
+from tessera.ml.solvers import gram, least_squares
 from tessera.operators import tfidf as TF
 from tessera.operators.moments import moments
 from tessera.operators.similarity import close_pairs
@@ -178,17 +178,18 @@ def review_near_duplicates(
 def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:
     """Least-squares fit of star rating on TF-IDF features; fitted value per training row.
 
-    Spark's normal-equation solver builds the Gram matrix in one distributed aggregate and
-    solves it on the driver (size ``top_n + 1`` squared, independent of the row count).
+    The Gram statistics come from one distributed aggregate over the sparse feature
+    products (``(top_n + 1)²`` numbers whatever the row count) and are solved on the
+    driver for the minimum-norm solution, so collinear tokens still give the unique
+    least-squares fitted values.
     """
     docs = _docs(spark, folder, keep=("rating",))
     vocab = TF.vocabulary(docs, top_n)
+    dim = vocab.count()
     stars = unsigned_int("rating")
     train_docs = docs.where(stars.between(1, 5))
     vectors = _dense_vectors(train_docs, vocab)
-    labelled = vectors.join(train_docs.select(ID, stars.cast("double").alias("rating")), ID)
-    data = labelled.select(ID, "rating", array_to_vector("vec").alias("features"))
-    model = LinearRegression(
-        featuresCol="features", labelCol="rating", solver="auto", regParam=0.0, elasticNetParam=0.0
-    ).fit(data)
+    data = vectors.join(train_docs.select(ID, stars.cast("double").alias("rating")), ID)
+    theta = least_squares(gram(data, "vec", "rating", dim))
+    model = LinearRegressionGDModel(weights=[float(v) for v in theta], featuresCol="vec")
     return model.transform(data).select(ID, "rating", "prediction")
