@@ -32,8 +32,14 @@ def keep_token(t: Column) -> Column:
 
 
 def tokens(clean: str | Column) -> Column:
-    """Array of kept tokens of cleaned text, in text order."""
-    return F.filter(F.split(col_of(clean), " ", -1), keep_token)
+    """Array of kept tokens of cleaned text, in text order.
+
+    Cleaned text holds only ``a-z``, ``0-9`` and single spaces, so dropping one-letter
+    words is one regular-expression pass over the whole string, and the empty pieces it
+    leaves are removed with ``array_remove``; no per-token lambda runs.
+    """
+    without_letters = F.regexp_replace(col_of(clean), r"\b[a-z]\b", "")
+    return F.array_remove(F.split(without_letters, " ", -1), "")
 
 
 def text_tokens(c: str | Column) -> Column:

@@ -6,10 +6,10 @@ the gradient at ``θ`` is ``2(Aθ - b)``. One Spark aggregate therefore does all
 work, whatever the iteration count, and the descent runs on a ``(d+1)²`` matrix on the
 driver (Chu et al., 2006).
 
-Small dimensions use one ``sum`` column per matrix entry. Wider ones explode the
-non-zero entries of each row into ``(i, j, xᵢxⱼ)`` products inside the row and sum them
-per ``(i, j)``; the partial aggregate collapses them before the shuffle and the result
-has ``(d+1)(d+2)/2`` rows, bounded by the dimension and not by the data.
+Small dimensions use one ``sum`` column per matrix entry. Wider ones use Spark's dense
+covariance kernel; grouped wide statistics explode the non-zero entries of each row into
+``(i, j, xᵢxⱼ)`` products and sum them per group and ``(i, j)``, whose result is bounded by
+the dimension and not by the data.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +86,37 @@ def gram_by(
             k = r[by] if by else None
             out[k] = GramStats(n, A / max(n, 1), bvec / max(n, 1), (r["yy"] or 0.0) / max(n, 1))
         return out
+    if by is None:
+        return {None: _gram_dense(data, x, y, dim)}
     return _gram_sparse(data, x, y, dim, by)
 
 
+def _gram_dense(data: DataFrame, x: Column, y: Column, dim: int) -> GramStats:
+    """Wide dense features through Spark's own covariance kernel.
+
+    ``Correlation.corr`` runs the JVM's blocked Gramian aggregate over ``z = [x, y]``; with
+    the column means and variances from one ``Summarizer`` pass, ``Σzzᵀ`` is recovered as
+    ``(n - 1)·Cov + n·μμᵀ``. Constant columns have an undefined correlation and zero
+    covariance.
+    """
+    z = data.select(array_to_vector(F.concat(x, F.array(y))).alias("z"))
+    corr = Correlation.corr(z, "z").first()[0].toArray()
+    s = z.agg(Summarizer.metrics("mean", "variance", "count").summary(F.col("z")).alias("s")).first().s
+    n = int(s["count"])
+    if n == 0:
+        return GramStats(0, np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1), 0.0)
+    mean, var = s.mean.toArray(), s.variance.toArray()
+    sd = np.sqrt(np.clip(var, 0.0, None))
+    cov = np.nan_to_num(corr, nan=0.0) * np.outer(sd, sd)
+    zz = ((n - 1) * cov + n * np.outer(mean, mean)) / n
+    A = np.empty((dim + 1, dim + 1))
+    A[:dim, :dim] = zz[:dim, :dim]
+    A[:dim, dim] = A[dim, :dim] = mean[:dim]
+    A[dim, dim] = 1.0
+    b = np.append(zz[:dim, dim], mean[dim])
+    return GramStats(n, A, b, float(zz[dim, dim]))
+
+
 def _gram_sparse(data: DataFrame, x: Column, y: Column, dim: int, by: str | None) -> dict:
     keys = [by] if by else []
     full = F.concat(x, F.array(F.lit(1.0)), F.array(y))

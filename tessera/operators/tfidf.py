@@ -84,29 +84,50 @@ def tfidf(docs: DataFrame, vocab: DataFrame, id_col: str) -> DataFrame:
     return terms.select(id_col, "token", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
+def vocabulary_rows(vocab: DataFrame) -> list[tuple[str, float]]:
+    """``(token, idf)`` in vocabulary order; at most ``top_n`` rows by construction."""
+    return [(r.token, float(r.idf)) for r in vocab.orderBy("index").select("token", "idf").collect()]
+
+
+def term_counts(docs: DataFrame, vocab: DataFrame, id_col: str, size: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Per document, ``counts``: raw counts of each vocabulary token in vocabulary order.
+
+    Tokens are exploded (outer, so token-less documents keep a row), matched to their
+    vocabulary index through a broadcast of the ``top_n``-row vocabulary, and counted with
+    one conditional count per index in a single grouped aggregate, which combines each
+    document's tokens before the shuffle.
+    """
+    occ = docs.select(id_col, *keep, F.explode_outer("tokens").alias("token"))
+    indexed = occ.join(F.broadcast(vocab.select("token", "index")), "token", "left")
+    counts = [F.count(F.when(F.col("index") == F.lit(i), F.lit(1))) for i in range(size)]
+    return indexed.groupBy(id_col, *keep).agg(F.array(*counts).alias("counts"))
+
+
+def _weights(rows: list[tuple[str, float]], decimals: int | None, absent: float | None) -> list[Column]:
+    out = []
+    for i, (_, idf) in enumerate(rows):
+        c = F.col("counts").getItem(i)
+        w = c.cast("double") * F.lit(idf)
+        if decimals is not None:
+            w = F.round(w, decimals)
+        out.append(F.when(c > 0, w).otherwise(F.lit(absent).cast("double")))
+    return out
+
+
 def tfidf_arrays(
-    docs: DataFrame, vocab: DataFrame, id_col: str, decimals: int | None = 3, fill: float | None = None
+    docs: DataFrame, vocab: DataFrame, id_col: str, decimals: int | None = 3, fill: float | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """One row per document with a vocabulary token: ``weights`` in vocabulary order.
+    """Per document, ``weights``: raw count times idf for each vocabulary token, in
+    vocabulary order, optionally rounded; ``fill`` (NULL by default) where absent.
 
-    Each document gathers at most ``top_n`` entries, so the per-document collection is
-    bounded by the vocabulary size. Absent tokens are ``fill`` (NULL by default).
+    Documents without a vocabulary token are dropped unless ``keep_empty``.
     """
-    terms = vocabulary_terms(docs, vocab, id_col)
-    w = F.col("tf") * F.col("idf")
-    if decimals is not None:
-        w = F.round(w, decimals)
-    per_doc = terms.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("index", w.alias("w")))).alias("_m")
-    )
-    size = vocab.agg(F.count(F.lit(1))).scalar()
-    staged = per_doc.select(id_col, "_m", size.alias("_v"))
-    filler = F.lit(fill).cast("double")
-    weights = F.transform(
-        F.sequence(F.lit(0), F.col("_v") - 1),
-        lambda i: F.coalesce(F.element_at(F.col("_m"), i), filler) if fill is not None else F.element_at(F.col("_m"), i),
-    )
-    return staged.select(id_col, weights.alias("weights"))
+    rows = vocabulary_rows(vocab)
+    counts = term_counts(docs, vocab, id_col, len(rows))
+    if not keep_empty:
+        counts = counts.where(F.exists("counts", lambda c: c > 0))
+    return counts.select(id_col, F.array(*_weights(rows, decimals, fill)).alias("weights"))
 
 
 def tfidf_pivot(
@@ -115,13 +136,10 @@ def tfidf_pivot(
     """Wide matrix: one column per vocabulary token, rounded, ordered by document id.
 
     The column set depends on the data, so the (bounded) vocabulary is collected to name
-    the columns; the values are produced by one grouped aggregate.
+    the columns; the values come from the per-document count vectors. Absent tokens are
+    NULL and documents without a vocabulary token have no row.
     """
-    tokens = [r.token for r in vocab.orderBy("index").select("token").collect()]
-    long = tfidf(docs, vocab, id_col)
-    wide = (
-        long.groupBy(id_col)
-        .pivot("token", tokens)
-        .agg(F.first(F.round("tf_idf", decimals)))
-    )
-    return wide.orderBy(id_col)
+    rows = vocabulary_rows(vocab)
+    counts = term_counts(docs, vocab, id_col, len(rows)).where(F.exists("counts", lambda c: c > 0))
+    cols = [w.alias(token) for w, (token, _) in zip(_weights(rows, decimals, None), rows)]
+    return counts.select(id_col, *cols).orderBy(id_col)

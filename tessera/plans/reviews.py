@@ -17,9 +17,9 @@ from tessera.operators import tfidf as TF
 from tessera.operators.moments import moments
 from tessera.operators.similarity import close_pairs
 from tessera.operators.sketches import approx_top_items
-from tessera.session import work_path
+from tessera.session import freeze, work_path
 from tessera.sources.sinks import read_csv, write_csv
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 REVIEWS = "hotel_reviews"
 ID = "review_id"
@@ -31,7 +31,7 @@ def _reviews(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def _docs(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return TF.documents(_reviews(spark, folder, ID, "review", *keep), ID, "review", keep)
+    return TF.documents(spread(_reviews(spark, folder, ID, "review", *keep)), ID, "review", keep)
 
 
 def output_path(spark: SparkSession, folder: str, job: str) -> str:
@@ -149,11 +149,8 @@ def approx_top_review_tokens(spark: SparkSession, folder: str, top_n: int = TOP_
 
 def _dense_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """Every document's TF-IDF vector in vocabulary order, zeros for absent tokens."""
-    arrays = TF.tfidf_arrays(docs, vocab, ID, decimals=None, fill=0.0)
-    size = vocab.agg(F.count(F.lit(1))).scalar()
-    zeros = F.array_repeat(F.lit(0.0), F.col("_v").cast("int"))
-    joined = docs.select(ID).join(arrays, ID, "left").select(ID, "weights", size.alias("_v"))
-    return joined.select(ID, F.coalesce("weights", zeros).alias("vec"))
+    arrays = TF.tfidf_arrays(docs, vocab, ID, decimals=None, fill=0.0, keep_empty=True)
+    return arrays.select(ID, F.col("weights").alias("vec"))
 
 
 def review_near_duplicates(
@@ -166,10 +163,10 @@ def review_near_duplicates(
     """
     docs = _docs(spark, folder)
     vocab = TF.vocabulary(docs, top_n)
-    dim = vocab.count()
+    dim = len(TF.vocabulary_rows(vocab))
     long_docs = docs.where(F.size("tokens") >= min_tokens)
-    vectors = _dense_vectors(long_docs, vocab)
-    pairs = close_pairs(vectors, ID, "vec", dim, threshold)
+    vectors = freeze(_dense_vectors(long_docs, vocab))
+    pairs = close_pairs(vectors, ID, "vec", dim, threshold, k=3)
     return pairs.where(F.col("id_a") < F.col("id_b")).select(
         F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "distance"
     )
@@ -185,11 +182,11 @@ def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) ->
     """
     docs = _docs(spark, folder, keep=("rating",))
     vocab = TF.vocabulary(docs, top_n)
-    dim = vocab.count()
+    dim = len(TF.vocabulary_rows(vocab))
     stars = unsigned_int("rating")
     train_docs = docs.where(stars.between(1, 5))
     vectors = _dense_vectors(train_docs, vocab)
-    data = vectors.join(train_docs.select(ID, stars.cast("double").alias("rating")), ID)
+    data = freeze(vectors.join(train_docs.select(ID, stars.cast("double").alias("rating")), ID))
     theta = least_squares(gram(data, "vec", "rating", dim))
     model = LinearRegressionGDModel(weights=[float(v) for v in theta], featuresCol="vec")
     return model.transform(data).select(ID, "rating", "prediction")

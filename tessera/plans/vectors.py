@@ -13,7 +13,7 @@ from tessera.ml.lsh import HyperplaneLSH, HyperplaneLSHModel, draw_planes
 from tessera.operators.ordering import top_k
 from tessera.operators.similarity import close_pairs, key_vector
 from tessera.session import run_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 VECTORS = "feature_vectors"
 PLANES = "hyperplanes"
@@ -23,7 +23,7 @@ K = 10
 
 
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, VECTORS, ["vec_id", "features"])
+    return spread(read_table(spark, folder, VECTORS, ["vec_id", "features"]))
 
 
 def _tag(folder: str) -> str:

@@ -23,7 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -35,3 +36,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path for one run below the checkpoint root; never reused."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def freeze(df):
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where a derived table feeds several passes (a design matrix read by the solver
+    and then scored), so the upstream work runs once and a lost executor does not force
+    a recomputation from the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
