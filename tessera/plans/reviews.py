@@ -190,3 +190,21 @@ def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) ->
     theta = least_squares(gram(data, "vec", "rating", dim))
     model = LinearRegressionGDModel(weights=[float(v) for v in theta], featuresCol="vec")
     return model.transform(data).select(ID, "rating", "prediction")
+
+
+def review_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews whose text occurs more than once, with the smallest id of their copy group.
+
+    Only a 64-bit hash of each text is shuffled to find repeated texts; the full texts
+    of the rare repeated hashes are compared afterwards, so hash collisions never merge
+    different texts. The join to the repeated hashes is left to adaptive execution, which
+    broadcasts it only when its measured size allows.
+    """
+    docs = _reviews(spark, folder, ID, "review").where(F.col("review").isNotNull())
+    hashed = docs.select(ID, "review", F.xxhash64("review").alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    cands = hashed.join(repeated, "_h", "left_semi")
+    groups = cands.groupBy("_h", "review").agg(
+        F.min(ID).alias("canonical_id"), F.count(F.lit(1)).alias("n_copies")
+    ).where(F.col("n_copies") > 1)
+    return cands.join(groups, ["_h", "review"]).select(ID, "canonical_id", "n_copies")

@@ -125,7 +125,7 @@ def lsh_join_recall(spark: SparkSession, folder: str, threshold: float = THRESHO
 
 
 def approx_similarity_join(spark: SparkSession, folder: str, threshold: float = THRESHOLD,
-                           seed: int = SEED, tables: int = 20, bits: int = 10) -> DataFrame:
+                           seed: int = SEED, tables: int = 16, bits: int = 16) -> DataFrame:
     """Close pairs ``a < b`` from a bucket join on a fitted many-bit model."""
     df = _vectors(spark, folder)
     model = HyperplaneLSH(numHashTables=tables, bitsPerTable=bits, seed=seed).fit(df)

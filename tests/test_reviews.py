@@ -25,6 +25,7 @@ KEYS = {
     "hotel_top_terms": ["hotel_id", "token"],
     "hotel_rating_moments": ["hotel_id"],
     "review_csv_round_trip": ["review_id"],
+    "review_exact_duplicates": ["review_id"],
 }
 
 
