@@ -31,7 +31,8 @@ def test_matches_reference_sql(spark, request, name, which):
     assert_same_rows(df, folder, reference_sql(name), key=KEYS[name], rel=1e-9)
 
 
-# Raw lines with a quoted comma, a negative, a decimal, a blank and a short line.
+# Export lines made up for the test: a quoted comma, a negative, a decimal, a blank,
+# a short line and a tab-wrapped line.
 LINES = [
     "id,value,a,b,c,d,e,f",
     "1,100,a,b,c,d,e,f",
