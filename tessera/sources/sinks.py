@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import run_path
+
 
 def replace_table(df: DataFrame, name: str) -> None:
-    """Store ``df`` as the managed table ``name``, replacing earlier contents."""
-    df.write.mode("overwrite").saveAsTable(name)
+    """Store ``df`` as the table ``name``, replacing earlier contents.
+
+    Each version is written to a fresh folder below the checkpoint root and the table is
+    re-pointed at it, so replacing never collides with files a previous session left at
+    a warehouse location, and readers of the old version are never cut off mid-read.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, "tables", name)
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
 
 
 def write_text_line(line: DataFrame, output: str) -> None:
