@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
+def _partition_count(df: DataFrame) -> int:
+    """``spark.sql.shuffle.partitions`` (sized for the data by whoever runs the job), and
+    at least one partition per core."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under ``order``.
 
@@ -34,7 +42,7 @@ def with_ordinal(
     by construction, which is broadcast back. Both branches read the same exchange, so
     the counts always match the rows.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or _partition_count(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_mid", mid).select(

@@ -58,7 +58,10 @@ class KeyedSnapshot:
                 BUCKET, self._bucket()
             )
         checkpoint_root(self.spark)
-        frozen = merged.repartition(BUCKET).checkpoint(eager=True)
+        # Several tasks (and files) per bucket, so a large bucket is not written by one task.
+        per_bucket = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")) // self.buckets)
+        sub = F.pmod(F.xxhash64(F.col(self.key), F.lit(1)), F.lit(per_bucket))
+        frozen = merged.repartition(BUCKET, sub).checkpoint(eager=True)
         (
             frozen.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
