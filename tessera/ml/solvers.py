@@ -100,12 +100,18 @@ def _gram_dense(data: DataFrame, x: Column, y: Column, dim: int) -> GramStats:
     covariance.
     """
     z = data.select(array_to_vector(F.concat(x, F.array(y))).alias("z"))
-    corr = Correlation.corr(z, "z").first()[0].toArray()
+    if not z.take(1):
+        return GramStats(0, np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1), 0.0)
     s = z.agg(Summarizer.metrics("mean", "variance", "count").summary(F.col("z")).alias("s")).first().s
-    n = int(s["count"])
+    n = int(s["count"]) if s is not None else 0
     if n == 0:
         return GramStats(0, np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1), 0.0)
-    mean, var = s.mean.toArray(), s.variance.toArray()
+    mean = s.mean.toArray()
+    if n == 1:
+        corr, var = np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1)
+    else:
+        corr = Correlation.corr(z, "z").first()[0].toArray()
+        var = np.nan_to_num(s.variance.toArray(), nan=0.0)
     sd = np.sqrt(np.clip(var, 0.0, None))
     cov = np.nan_to_num(corr, nan=0.0) * np.outer(sd, sd)
     zz = ((n - 1) * cov + n * np.outer(mean, mean)) / n

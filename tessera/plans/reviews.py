@@ -187,7 +187,10 @@ def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) ->
     train_docs = docs.where(stars.between(1, 5))
     vectors = _dense_vectors(train_docs, vocab)
     data = freeze(vectors.join(train_docs.select(ID, stars.cast("double").alias("rating")), ID))
-    theta = least_squares(gram(data, "vec", "rating", dim))
+    stats = gram(data, "vec", "rating", dim)
+    if stats.n == 0:
+        return spark.createDataFrame([], f"{ID} bigint, rating double, prediction double")
+    theta = least_squares(stats)
     model = LinearRegressionGDModel(weights=[float(v) for v in theta], featuresCol="vec")
     return model.transform(data).select(ID, "rating", "prediction")
 
