@@ -164,6 +164,8 @@ def review_near_duplicates(
     docs = _docs(spark, folder)
     vocab = TF.vocabulary(docs, top_n)
     dim = len(TF.vocabulary_rows(vocab))
+    if dim == 0:
+        return spark.createDataFrame([], "review_id_a bigint, review_id_b bigint, distance double")
     long_docs = docs.where(F.size("tokens") >= min_tokens)
     vectors = freeze(_dense_vectors(long_docs, vocab))
     pairs = close_pairs(vectors, ID, "vec", dim, threshold, k=3)

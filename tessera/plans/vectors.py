@@ -39,8 +39,14 @@ def given_model(spark: SparkSession, folder: str) -> HyperplaneLSHModel:
     return HyperplaneLSHModel(planes=[list(r.normal) for r in rows])
 
 
-def _dim(df: DataFrame) -> int:
-    return int(df.select(F.size("features").alias("d")).first().d)
+def _dim(df: DataFrame) -> int | None:
+    """Vector length from one row, or None for an empty table."""
+    first = df.select(F.size("features").alias("d")).first()
+    return None if first is None else int(first.d)
+
+
+PAIRS = "vec_id_a bigint, vec_id_b bigint, distance double"
+NEIGHBOURS = "vec_id bigint, distance double"
 
 
 def _with_key(df: DataFrame) -> DataFrame:
@@ -92,6 +98,8 @@ def exact_nearest_neighbors(spark: SparkSession, folder: str, k: int = K) -> Dat
 def approx_nearest_neighbors(spark: SparkSession, folder: str, k: int = K, seed: int = SEED) -> DataFrame:
     """Nearest neighbours among vectors sharing one of 8 three-bit buckets with the key."""
     df = _vectors(spark, folder)
+    if _dim(df) is None:
+        return spark.createDataFrame([], NEIGHBOURS)
     model = HyperplaneLSH(numHashTables=8, bitsPerTable=3, seed=seed).fit(df)
     return model.approx_nearest_neighbors(df, key_vector(df, "vec_id", "features"), k, "vec_id")
 
@@ -103,7 +111,10 @@ def lsh_similarity_join(spark: SparkSession, folder: str, threshold: float = THR
 
 def exact_similarity_join(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
     df = _vectors(spark, folder)
-    pairs = close_pairs(df, "vec_id", "features", _dim(df), threshold)
+    dim = _dim(df)
+    if dim is None:
+        return spark.createDataFrame([], PAIRS)
+    pairs = close_pairs(df, "vec_id", "features", dim, threshold)
     return pairs.select(F.col("id_a").alias("vec_id_a"), F.col("id_b").alias("vec_id_b"), "distance")
 
 
@@ -128,6 +139,8 @@ def approx_similarity_join(spark: SparkSession, folder: str, threshold: float =
                            seed: int = SEED, tables: int = 16, bits: int = 16) -> DataFrame:
     """Close pairs ``a < b`` from a bucket join on a fitted many-bit model."""
     df = _vectors(spark, folder)
+    if _dim(df) is None:
+        return spark.createDataFrame([], PAIRS)
     model = HyperplaneLSH(numHashTables=tables, bitsPerTable=bits, seed=seed).fit(df)
     pairs = model.approx_similarity_join(df, threshold, "vec_id", strategy="buckets")
     return pairs.where(F.col("vec_id_a") < F.col("vec_id_b"))
