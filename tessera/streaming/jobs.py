@@ -128,7 +128,7 @@ def start_hotel_day_counts(
         dated = dated.withWatermark("posted_at", lateness)
         day = F.window("posted_at", "1 day")
         counts = dated.groupBy("hotel_id", day.alias("w")).agg(F.count(F.lit(1)).alias("n_reviews"))
-        counts = counts.select("hotel_id", F.to_date(F.col("w.start")).alias("posted_date"), "n_reviews")
+        counts = counts.select("hotel_id", utc_date(F.col("w.start")).alias("posted_date"), "n_reviews")
     else:
         counts = dated.groupBy("hotel_id", utc_date("posted_at").alias("posted_date")).agg(
             F.count(F.lit(1)).alias("n_reviews")
@@ -136,9 +136,10 @@ def start_hotel_day_counts(
     return _update(counts, "hotel_day_counts", checkpoint, sink, trigger)
 
 
-def utc_date(c: str) -> F.Column:
+def utc_date(c) -> F.Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(86_400_000_000)).cast("int"))
+    ts = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def read_hotel_day_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -72,3 +72,17 @@ def test_late_reviews_update_their_day(spark, tmp_path):
     _drain(S.start_hotel_day_counts, stream, ck, sink)
     got = sorted((r.hotel_id, str(r.posted_date), r.n_reviews) for r in S.read_hotel_day_counts(spark, sink).collect())
     assert got == [(7, "2025-10-01", 1), (7, "2026-03-01", 2), (7, "2026-03-02", 1)]
+
+
+def test_day_counts_with_bounded_lateness(spark, tmp_path):
+    inbox, ck, sink = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    schema = "review_id long, hotel_id long, posted_at timestamp"
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    start = lambda s, c, o: S.start_hotel_day_counts(s, c, o, lateness="400 days")
+    rows = [(1, 7, "2026-03-01 10:00:00"), (2, 7, "2025-10-01 00:00:00"), (3, 7, "2026-03-01 23:00:00")]
+    for rid, hid, ts in rows:
+        df = spark.createDataFrame([(rid, hid, ts)], "review_id long, hotel_id long, posted_at string")
+        df.select("review_id", "hotel_id", F.to_timestamp("posted_at").alias("posted_at")).write.mode("append").parquet(inbox)
+    _drain(start, stream, ck, sink)
+    got = sorted((r.hotel_id, str(r.posted_date), r.n_reviews) for r in S.read_hotel_day_counts(spark, sink).collect())
+    assert got == [(7, "2025-10-01", 1), (7, "2026-03-01", 2)]
