@@ -4,3 +4,10 @@ Each module holds one operator that takes and returns DataFrames; ``jobs`` appli
 to the ``documents`` and ``embeddings`` tables of a folder. A row is one document: where
 an id occurs twice, both rows count and both come back. A NULL text reads as empty.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions of this package with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

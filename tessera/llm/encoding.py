@@ -1,76 +1,71 @@
-"""Token ids of whole texts from a byte-level BPE file, encoding each word once.
+"""Token ids of whole texts from a byte-level BPE file of ``tokenizers``.
 
-A pre-token of this tokenizer family never runs across a single space between two
-non-space characters: the space always opens the next one. Texts are therefore cut
-there, every distinct word of a batch goes through the tokenizer once, and the ids of a
-text are those of its words in order. The result equals encoding the text in one call.
+``tiktoken`` merges the same vocabulary several times faster, so it encodes the texts
+whose characters are all in Latin-1, where both libraries split words alike. Any other
+text goes to ``tokenizers`` itself, whose idea of a letter may be of another Unicode
+version. The ids are those of ``tokenizers`` either way.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-# A single space between two non-space characters is a safe place to cut.
+# The word pattern of byte-level BPE vocabularies.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# No token runs across a single space between two other characters: the space opens one.
 _SAFE = re.compile(r"(?<=\S)(?= \S)")
 
 
-class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+def byte_symbols() -> dict[str, int]:
+    """The character that stands for each byte in a vocabulary file: itself if it is
+    printable Latin-1, else the next free character from U+0100 on."""
+    printable = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    ``remember`` bounds the words kept between calls; when it is reached the memory is
-    emptied, which costs time and changes nothing else.
-    """
 
-    def __init__(self, tokenizer_json: str, remember: int = 300_000):
+class TextEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids."""
+
+    def __init__(self, tokenizer_json: str):
         # One thread a task: Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remember = remember
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [words(t) for t in texts]
-        if len(self._known) > self._remember:
-            self._known.clear()
-        self._learn({w for ws in cut for w in ws}.difference(self._known))
-        get = self._known.__getitem__
-        return [b"".join(map(get, ws)) for ws in cut]
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode distinct words, many to a call: words that open with a space and end
-        without one can stand side by side, as they do in a text."""
-        inner = [w for w in new if w[:1] == " " and not w[-1].isspace()]
-        others = list(new.difference(inner))
-        for w, found in zip(others, self._tokenizer.encode_batch(others, add_special_tokens=False)):
-            self._known[w] = np.array(found.ids, "<u4").tobytes()
-        runs = [inner[i : i + 256] for i in range(0, len(inner), 256)]
-        for start in range(0, len(runs), 64):
-            part = runs[start : start + 64]
-            joined = self._tokenizer.encode_batch(["".join(r) for r in part], add_special_tokens=False)
-            for run, found in zip(part, joined):
-                ids = np.array(found.ids, "<u4").tobytes()
-                ends = np.cumsum([len(w) for w in run])
-                first = np.array(found.offsets, np.int64)[:, 0]
-                cuts = [0, *(4 * np.searchsorted(first, ends)).tolist()]
-                self._known.update(
-                    (w, ids[a:b]) for w, a, b in zip(run, cuts, cuts[1:])
-                )
+        spec = json.loads(tokenizer_json)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        symbols = byte_symbols()
+        ranks = {
+            bytes(symbols[c] for c in token): rank
+            for token, rank in spec["model"]["vocab"].items()
+            if token not in special
+        }
+        self._fast = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
+    def encode(self, text: str) -> bytes:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        else:
+            ids = self._fast.encode_to_numpy(text, allowed_special="all")
+        return ids.astype("<u4").tobytes()
 
-def words(text: str) -> list[str]:
-    """Cut a text at its safe places; the parts joined give the text back."""
-    return _SAFE.split(text)
+    def encode_long(self, text: str) -> Iterator[bytes]:
+        """The ids of a text of any length, a part at a time."""
+        return map(self.encode, pieces(text))
 
 
 def pieces(text: str, limit: int = 1 << 20) -> Iterator[str]:
-    """Split a long text at safe places into parts of about ``limit`` characters."""
+    """Split a text at safe places into parts of about ``limit`` characters."""
     start = 0
     while len(text) - start > limit:
         found = _SAFE.search(text, start + limit)

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.line_dedup import drop_shared_lines
+from tessera.llm.multi_index import nearest_vectors
+from tessera.llm.nbest import decode_ids, encode_nbest
 from tessera.llm.packing import pack_documents
+from tessera.llm.pii import KINDS, fit_tagger, personal_data
+from tessera.llm.quality import fit_quality
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_counts import token_counts
 from tessera.sources.tables import read_table
@@ -24,6 +28,51 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The four best segmentations of every document into vocabulary pieces: score, number
+    of pieces, a checksum of their ids, and whether decoding them gives the text back."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    model = tokenizer_file("piece_bpe_32k.model")
+    with_text = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+    decoded = decode_ids(encode_nbest(with_text, model), model)
+    same = F.xxhash64("text") == F.col("doc_id.hash")
+    return decoded.select(
+        "doc_id.doc_id", "rank", "score", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
+        same.alias("round_trip"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good text, and whether it is accepted."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    model = fit_quality(docs)
+    return docs.select("doc_id", model.score(F.col("text")).alias("quality")).withColumn(
+        "accepted", F.col("quality") >= 0.5)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: matches per kind, a checksum of where the patterns
+    match, and all spans as ``kind:start:end``."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    found = docs.select("doc_id", personal_data(F.col("text"), fit_tagger(docs)).alias("found"))
+    exact = F.filter("found", lambda s: s["pattern"])
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(exact), 256).alias("base_sha256"),
+                        written(F.col("found")).alias("spans"))
+
+
+def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest by cosine to every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy that stays (largest id) and the size of its group."""
     return exact_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import slices, stage
-from tessera.llm.encoding import WordEncoder, pieces
+from tessera.llm.encoding import TextEncoder
 
 
 def pack_documents(
@@ -42,14 +42,10 @@ def pack_documents(
     closing = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
+        encoder = TextEncoder(vocabulary.value)
         task, used = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            if len(texts) == 1:
-                ids = [b"".join(encoder.encode([p])[0] for p in pieces(texts[0])) + closing]
-            else:
-                ids = [b + closing for b in encoder.encode(texts)]
+            ids = [b"".join([*encoder.encode_long(t or ""), closing]) for t in batch.column("text").to_pylist()]
             sizes = np.array([len(b) // 4 for b in ids], np.int64)
             ends = used + np.cumsum(sizes)
             used = int(ends[-1])

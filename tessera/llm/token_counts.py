@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import slices
-from tessera.llm.encoding import WordEncoder, pieces
+from tessera.llm.encoding import TextEncoder
 
 
 def token_counts(
@@ -31,14 +31,10 @@ def token_counts(
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
+        encoder = TextEncoder(vocabulary.value)
         for batch in slices(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            # Parts of long texts are encoded one after another, short texts together.
-            long = {i: t for i, t in enumerate(texts) if len(t) > 1 << 20}
-            found = [len(b) // 4 for b in encoder.encode(["" if i in long else t for i, t in enumerate(texts)])]
-            for i, t in long.items():
-                found[i] = sum(len(encoder.encode([p])[0]) // 4 for p in pieces(t))
+            found = [sum(len(ids) // 4 for ids in encoder.encode_long(t or ""))
+                     for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(found, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],
