@@ -20,6 +20,7 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.pii import KINDS, fit_tagger, personal_data
 from tessera.llm.quality import fit_quality
 from tessera.llm.simhash import near_duplicates
+from tessera.llm.suffix_dedup import remove_repeats
 from tessera.llm.token_counts import token_counts
 from tessera.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     of pieces, a checksum of their ids, and whether decoding them gives the text back."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     model = tokenizer_file("piece_bpe_32k.model")
-    with_text = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+    with_text = docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")).alias("doc_id"), "text")
     decoded = decode_ids(encode_nbest(with_text, model), model)
     same = F.xxhash64("text") == F.col("doc_id.hash")
     return decoded.select(
@@ -91,6 +92,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat 50 or more bytes of an earlier one, and a
+    checksum of what remains without them."""
+    cut = remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
