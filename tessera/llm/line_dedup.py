@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ASCII_SPACE, fold_ascii
+from tessera.llm.common import ASCII_SPACE, fold_ascii, stage
 
 
-def line_keys(lines: Column) -> Column:
+def line_keys(text: Column) -> Column:
     """A 128-bit hash per line, equal for lines that differ only in A-Z case and in
     white space at the ends; NULL for blank lines, which are never dropped."""
 
     def key(line: Column) -> Column:
-        folded = fold_ascii(F.btrim(line, F.lit(ASCII_SPACE)))
-        return F.when(folded != "", F.md5(folded))
+        stripped = F.btrim(line, F.lit(ASCII_SPACE))
+        return F.when(stripped != "", F.md5(stripped))
 
-    return F.transform(lines, key)
+    return F.transform(F.split(fold_ascii(text), "\n", -1), key)
 
 
 def drop_shared_lines(
@@ -37,14 +37,14 @@ def drop_shared_lines(
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col(id_col).alias("id"),
-        F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("lines"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     # Rows that agree in id and text have the same flags, so they may share them.
-    tag = F.xxhash64("lines").alias("tag")
-    keyed = rows.select("id", tag, line_keys(F.col("lines")).alias("keys"))
+    tag = F.xxhash64("text").alias("tag")
+    keyed = stage(rows.select("id", tag, line_keys(F.col("text")).alias("keys")), "line_keys")
 
     shared = (
-        keyed.select(F.explode(F.array_distinct("keys")).alias("key"))
+        keyed.select(F.explode_outer(F.array_distinct("keys")).alias("key"))
         .where("key IS NOT NULL")
         .groupBy("key")
         .count()
@@ -52,7 +52,7 @@ def drop_shared_lines(
         .select("key", F.lit(True).alias("shared"))
     )
     flags = (
-        keyed.select("id", "tag", F.posexplode("keys").alias("pos", "key"))
+        keyed.select("id", "tag", F.posexplode_outer("keys").alias("pos", "key"))
         .join(shared, "key", "left")
         .groupBy("id", "tag")
         .agg(
@@ -63,6 +63,7 @@ def drop_shared_lines(
         .where(F.exists("flags", lambda f: f["drop"]))
         .select(F.col("id").alias("flag_id"), F.col("tag").alias("flag_tag"), F.col("flags.drop").alias("drop"))
     )
+    lines = F.split("text", "\n", -1)
     kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda _, i: ~F.get("drop", i))
     )
@@ -72,4 +73,4 @@ def drop_shared_lines(
     counts = {"n_lines": F.size("lines").cast("long"), "n_dropped": (F.size("lines") - F.size("kept")).cast("long")}
     own = [F.col("row")[c].alias(c) if c != text_col else F.array_join("kept", "\n").alias(c)
            for c in docs.columns if c not in counts]
-    return joined.withColumn("kept", kept).select(*own, *(c.alias(n) for n, c in counts.items()))
+    return joined.withColumn("lines", lines).withColumn("kept", kept).select(*own, *(c.alias(n) for n, c in counts.items()))
