@@ -50,7 +50,7 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def repeated(held: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges of ``held`` whose strings also start in a document with a smaller id.
 
-    ``held`` has all suffixes of some leads: ``doc``, ``start``, ``anchor`` (its offset in
+    ``held`` has all suffixes in a range of leads: ``doc``, ``start``, ``anchor`` (its offset in
     ``part``) and ``part``, the bytes of the strings anchored there.
     """
     codes = pa.array(held["part"], pa.large_binary()).dictionary_encode()
@@ -103,7 +103,48 @@ def merge(ranges: pd.DataFrame) -> pd.DataFrame:
         doc=("doc", "first"), start=("start", "first"), end=("end", "last"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def _leads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            held = suffixes([0], [text.encode("utf-8", "replace")], length)
+            lead = lead_of(held["part"], held["anchor"]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(lead)], ["lead"])
+
+
+def pack(rows: pd.DataFrame) -> bytes:
+    """Rows as one compressed block, about half the size of the same rows in a shuffle."""
+    batch = pa.RecordBatch.from_pandas(rows[_WIRE.names], schema=_WIRE, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _WIRE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+# ``part`` is NULL for ranges that are already known to repeat.
+_WIRE = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("anchor", pa.int32()),
+                   ("part", pa.binary())])
+
+
+def lead_of(parts: pd.Series, anchor: pd.Series) -> np.ndarray:
+    """The bytes at the anchor as numbers that sort like them."""
+    return np.frombuffer(b"".join(p[a : a + LEAD] for p, a in zip(parts, anchor)), ">u8").astype(np.uint64)
+
+
+def suffixes(docs: list[int], texts: list[bytes], length: int) -> pd.DataFrame:
+    """The anchored suffixes of some documents."""
+    rows = [(doc, a, 0, at - a, text[a : b + length - 1])
+            for doc, text in zip(docs, texts) for a, b, at in zip(*(x.tolist() for x in anchors(text, length)))]
+    return pd.DataFrame(rows, columns=_WIRE.names)
+
+
+def remove_repeats(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 50,
+    sample_rows: int = 1000,
+    bucket_bytes: int = 3 << 20,
+) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a
     document with a smaller id, judged on the texts as they came.
 
@@ -111,61 +152,63 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     of removed bytes) and ``kept``, the remaining bytes. Texts are UTF-8 bytes, so a cut may
     split a character. NULL reads as empty; ids are integers, and a row without one counts
     as the last. Identical rows give identical results; one id must not have two texts.
+
+    The splitters come from about ``sample_rows`` documents. A bucket has the suffixes of
+    about ``bucket_bytes`` of text and is compared in one task.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col), F.lit(LAST)).cast("long").alias("doc"),
                         F.col(text_col).alias("text"))
+    count, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    drawn = texts.select(F.coalesce("text", F.lit("")).alias("text")).sample(min(1.0, sample_rows / max(1, count)), seed=1)
+    leads = drawn.mapInArrow(lambda batches: _leads(batches, length), "lead long").toPandas()["lead"].to_numpy()
+    buckets = max(1, -(-size // bucket_bytes))
+    places = np.arange(1, buckets) * len(leads) // buckets
+    splitters = np.unique(np.sort(leads.astype(np.int64).view(np.uint64))[places]) if len(leads) else np.empty(0, np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            rows = []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                text = (text or "").encode("utf-8", "replace")
-                rows += [(doc, a, at - a, text[a : b + length - 1], text[at : at + LEAD])
-                         for a, b, at in zip(*(x.tolist() for x in anchors(text, length)))]
-            held = pd.DataFrame(rows, columns=["doc", "start", "anchor", "part", "lead"])
+        for batch in slices(batches, "text"):
+            held = suffixes(batch.column("doc").to_pylist(),
+                            [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()], length)
+            if held.empty:
+                continue
             # Of equal parts in one batch, the first holder alone has to travel.
-            held = held.sort_values("doc", kind="stable")
-            again = held.duplicated("part")
-            first = held.drop_duplicates("part").set_index("part")["doc"]
-            known = held[again]
-            known = known[known["part"].map(first).to_numpy() < known["doc"].to_numpy()]
-            ready = merge(pd.DataFrame({"doc": known["doc"], "start": known["start"],
-                                        "end": known["start"] + known["part"].str.len()}))
-            held = held.drop(known.index)
-            yield pa.RecordBatch.from_pandas(held.assign(end=0), schema=wire, preserve_index=False)
-            yield pa.RecordBatch.from_pandas(ready.assign(anchor=0, part=None, lead=None), schema=wire,
-                                             preserve_index=False)
-
-    wire = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("anchor", pa.int32()),
-                      ("part", pa.binary()), ("lead", pa.binary())])
-    suffixes = texts.select("doc", "text").mapInArrow(
-        cut, "doc long, start long, end long, anchor int, part binary, lead binary")
+            lowest = held.groupby("part")["doc"].transform("min")
+            known = held["doc"] > lowest
+            ready = held[known]
+            ready = merge(ready.assign(end=ready["start"] + ready["part"].str.len())[["doc", "start", "end"]])
+            held = held[~known]
+            bucket = np.searchsorted(splitters, lead_of(held["part"], held["anchor"]), side="right")
+            blocks = [(b, pack(rows)) for b, rows in held.groupby(bucket)]
+            if len(ready):
+                blocks.append((int(ready["doc"].iloc[0] % buckets), pack(ready.assign(anchor=0, part=None))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b for b, _ in blocks], pa.int32()), pa.array([x for _, x in blocks], pa.binary())],
+                ["bucket", "block"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pd.DataFrame] = []
+        def answer(blocks: list[bytes]) -> pa.RecordBatch:
+            rows = pd.concat([pa.ipc.open_stream(b).read_pandas() for b in blocks], ignore_index=True)
+            ready = rows["part"].isna()
+            found = [rows.loc[ready, ["doc", "start", "end"]]]
+            if not ready.all():
+                found.append(repeated(rows[~ready], length))
+            return pa.RecordBatch.from_pandas(pd.concat(found).astype("int64"), preserve_index=False)
+
+        held, current = [], None
         for batch in batches:
-            new = batch.to_pandas()
-            ready = new[new["lead"].isna()]
-            yield pa.RecordBatch.from_pandas(ready[["doc", "start", "end"]], preserve_index=False)
-            held.append(new[new["lead"].notna()])
-            if sum(map(len, held)) >= 200_000:
-                rows = pd.concat(held, ignore_index=True)
-                whole = rows["lead"] != rows["lead"].iloc[-1]  # the last lead may go on
-                held = [rows[~whole]]
-                if whole.any():
-                    yield answer(rows[whole])
-        if sum(map(len, held)):
-            yield answer(pd.concat(held, ignore_index=True))
-
-    def answer(rows: pd.DataFrame) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pandas(repeated(rows, length).astype("int64"), preserve_index=False)
-
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Ranges that are ready have no lead; the document deals them over all partitions.
-    lead = F.coalesce("lead", F.substring(F.unhex(F.md5(F.col("doc").cast("string"))), 1, LEAD))
+            for bucket, block in zip(batch.column("bucket").to_pylist(), batch.column("block")):
+                if bucket != current and held:
+                    yield answer(held)
+                    held = []
+                current = bucket
+                held.append(block.as_py())
+        if held:
+            yield answer(held)
+
     ranges = (
-        suffixes.withColumn("key", lead).repartitionByRange(parts, "key").sortWithinPartitions("key")
-        .drop("key").mapInArrow(compare, "doc long, start long, end long")
+        texts.select("doc", "text").mapInArrow(cut, "bucket int, block binary")
+        .repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(compare, "doc long, start long, end long")
         .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     )
 
