@@ -151,18 +151,18 @@ def fit_quality(
     counts = np.array([r["count"] for r in counted], float)
     belief = {tuple(p): b for p, b in zip(patterns.tolist(), estimate_patterns(patterns, counts))}
 
-    @F.pandas_udf("struct<votes:array<int>,features:array<float>>")
+    @F.pandas_udf("struct<votes:array<int>,features:binary>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         found = [(t, signals(t)) for t in (t or "" for t in texts)]
         return pd.DataFrame(
-            {"votes": [votes(s) for _, s in found], "features": [features(t, s, size) for t, s in found]}
+            {"votes": [votes(s) for _, s in found], "features": [features(t, s, size).astype("f4").tobytes() for t, s in found]}
         )
 
     sample = docs.sample(fraction=min(1.0, sample_rows / counts.sum()), seed=seed)
     rows = sample.select(describe(text_col).alias("d")).select("d.*").toPandas()
     if rows.empty:
         return QualityModel(np.zeros(2 * size), 1.0, size)
-    x = np.stack(rows["features"]).astype(float)
+    x = np.frombuffer(b"".join(rows["features"]), "f4").reshape(len(rows), -1).astype(float)
     y = np.array([belief.get(tuple(v), 0.5) for v in rows["votes"].map(list)])
     return QualityModel(*_fit_logistic(x, y), size)
 
