@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import freeze
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits and the
 # row's position within its partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -39,13 +41,14 @@ def with_ordinal(
     are range-partitioned on the order keys and sorted within each partition; a row's
     position is its index in its partition plus the number of rows in all earlier
     partitions. The per-partition counts form a table with one row per partition, small
-    by construction, which is broadcast back. Both branches read the same exchange, so
-    the counts always match the rows.
+    by construction, which is broadcast back. The placed rows are checkpointed first:
+    range bounds come from a sample, so planning the exchange once for the counts and once
+    for the rows could put a row in two different partitions.
     """
     n = partitions or _partition_count(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mid", mid).select(
+    tagged = freeze(ranged.withColumn("_mid", mid)).select(
         "*",
         F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _ROW_BITS), _ROW_BITS)).alias(
