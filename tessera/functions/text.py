@@ -26,11 +26,6 @@ def clean_text(c: str | Column) -> Column:
     return F.regexp_replace(F.btrim(lowered, F.lit(" ")), "[^a-z0-9]+", " ")
 
 
-def keep_token(t: Column) -> Column:
-    """Tokens longer than one character, or a single digit."""
-    return (F.length(t) > 1) | t.rlike(r"\A[0-9]\z")
-
-
 def tokens(clean: str | Column) -> Column:
     """Array of kept tokens of cleaned text, in text order.
 

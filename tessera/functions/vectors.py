@@ -68,11 +68,6 @@ def euclidean_distance(x: str | Column, y: str | Column, dim: int | None = None)
     return F.sqrt(squared_distance(x, y, dim))
 
 
-def as_double_array(c: str | Column) -> Column:
-    """Accept ``array<float>``, ``array<double>`` or an ML ``Vector`` column."""
-    return col_of(c)
-
-
 def checked_vector(c: str | Column, dim: int) -> Column:
     """The vector, or a runtime error when its length is not ``dim`` or it is not finite.
 

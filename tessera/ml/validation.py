@@ -86,7 +86,3 @@ def mse(df: DataFrame, label: str, prediction: Column) -> DataFrame:
 
 def prediction_column(features: str, weights: Sequence[float]) -> Column:
     return dot_constant(F.col(features), weights[:-1]) + F.lit(float(weights[-1]))
-
-
-def floor_fraction(fraction: float, n: int) -> int:
-    return int(math.floor(fraction * n))

@@ -144,14 +144,6 @@ def leaders_per_tag(
     return leaders(pairs, score_col).select("tag", id_col, name_col, score_col)
 
 
-def tag_max_score(
-    df: DataFrame, score_col: str = "scrobbles_lastfm", tags_col: str = "tags_lastfm", sep: str = ";"
-) -> DataFrame:
-    """Highest non-NULL score per tag (NULL when every score is NULL)."""
-    tags = explode_tags(df, tags_col, keep=[score_col], sep=sep)
-    return tags.groupBy("tag").agg(F.max(score_col).alias("max_" + score_col.split("_")[0]))
-
-
 def top_tag_per_group(
     df: DataFrame, group_col: str, tags_col: str = "tags_lastfm", sep: str = ";"
 ) -> DataFrame:

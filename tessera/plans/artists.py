@@ -138,8 +138,7 @@ def save_top_tags_table(
     spark: SparkSession, folder: str, table: str = "top_tags", k: int = 10
 ) -> DataFrame:
     """Store the top tags as a named table (replacing it) and read it back by name."""
-    replace_table(top_tags(spark, folder, k), table)
-    return spark.table(table)
+    return replace_table(top_tags(spark, folder, k), table)
 
 
 def load_artists(spark: SparkSession, folder: str, table: str = "artists_loaded") -> DataFrame:
@@ -152,5 +151,4 @@ def load_artists(spark: SparkSession, folder: str, table: str = "artists_loaded"
     df = _artists(spark, folder)
     typed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ARTIST_SCHEMA.fields])
     strings = [f.name for f in ARTIST_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    replace_table(typed.fillna("", subset=strings), table)
-    return spark.table(table)
+    return replace_table(typed.fillna("", subset=strings), table)

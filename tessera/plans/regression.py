@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,11 +82,10 @@ def linreg_train_score_save(spark: SparkSession, folder: str, path: str | None =
     fitted.write().overwrite().save(f"{base}/model")
     reloaded = PipelineModel.load(f"{base}/model")
     refit = Pipeline.load(f"{base}/pipeline").fit(df.where(F.col("label").isNotNull()))
-    if refit.stages[0].getWeights() != fitted.stages[0].getWeights():
+    # Partial sums may arrive in another order, which changes the last digits.
+    if not np.allclose(refit.stages[0].getWeights(), fitted.stages[0].getWeights(), rtol=1e-6, atol=1e-9):
         raise RuntimeError("refitting the reloaded pipeline changed the weights")
-    unlabelled = df.drop("label")
-    scores = reloaded.transform(unlabelled).select("row_id", "prediction")
-    return df.select("row_id", "label").join(scores, "row_id")
+    return reloaded.transform(df).select("row_id", "label", "prediction")
 
 
 def linreg_model_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

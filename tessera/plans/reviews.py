@@ -19,7 +19,7 @@ from tessera.operators.similarity import close_pairs
 from tessera.operators.sketches import approx_top_items
 from tessera.session import freeze, work_path
 from tessera.sources.sinks import read_csv, write_csv
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 REVIEWS = "hotel_reviews"
 ID = "review_id"
@@ -31,7 +31,7 @@ def _reviews(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def _docs(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return TF.documents(spread(_reviews(spark, folder, ID, "review", *keep)), ID, "review", keep)
+    return TF.documents(_reviews(spark, folder, ID, "review", *keep), ID, "review", keep)
 
 
 def output_path(spark: SparkSession, folder: str, job: str) -> str:
@@ -106,6 +106,16 @@ def hotel_rating_moments(spark: SparkSession, folder: str) -> DataFrame:
     return moments(df, "stars", by=["hotel_id"])
 
 
+def hotel_rating_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Moments of valid star ratings per hotel and UTC month of posting. A late review
+    counts in the month it was posted; reviews without a posting time are left out."""
+    posted = F.to_utc_timestamp("posted_at", F.current_timezone())
+    df = _reviews(spark, folder, "hotel_id", "rating", "posted_at").where("posted_at IS NOT NULL").select(
+        "hotel_id", F.trunc(posted, "month").alias("month"), unsigned_int("rating").alias("stars")
+    )
+    return moments(df, "stars", by=["hotel_id", "month"])
+
+
 def review_csv_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write reviews as header CSV and read them back with every column as text."""
     out = output or output_path(spark, folder, "csv")

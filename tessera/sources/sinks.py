@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from tessera.session import run_path
 
 
-def replace_table(df: DataFrame, name: str) -> None:
-    """Store ``df`` as the table ``name``, replacing earlier contents.
+DATABASE = "tessera"
 
-    Each version is written to a fresh folder below the checkpoint root and the table is
-    re-pointed at it, so replacing never collides with files a previous session left at
-    a warehouse location, and readers of the old version are never cut off mid-read.
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the managed table ``tessera.<name>``, replacing earlier contents,
+    and return the table.
+
+    The database gets a folder of its own below the checkpoint root when it is created,
+    so a catalog that starts empty never meets files of an earlier session. Replacing a
+    table removes the files of the old version.
     """
     spark = df.sparkSession
-    path = run_path(spark, "tables", name)
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{run_path(spark, 'tables')}'")
+    df.write.mode("overwrite").saveAsTable(f"{DATABASE}.{name}")
+    return spark.table(f"{DATABASE}.{name}")
 
 
 def write_text_line(line: DataFrame, output: str) -> None:
@@ -32,11 +37,6 @@ def read_text_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.text(output)
 
 
-def format_number(c) -> F.Column:
-    """Shortest text of a double, NULL as ``null`` (e.g. ``152.72068718682``)."""
-    return F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("null"))
-
-
 # Quote-aware CSV options that keep every value exactly: RFC 4180 quote doubling, no
 # trimming on write, multi-line records on read; NULL is written as an empty field and
 # the empty string as "".

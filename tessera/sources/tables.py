@@ -19,17 +19,3 @@ def read_table(
     if columns:
         df = df.select(*columns)
     return df
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer partitions than
-    there are cores (a single large row group, a handful of files).
-
-    Large inputs already arrive in many splits and pass through untouched, so this adds
-    no shuffle at scale; it only keeps CPU-heavy per-row work (tokenising, hashing,
-    parsing) from running in one task.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
