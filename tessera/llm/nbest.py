@@ -4,14 +4,17 @@ Every piece of a SentencePiece vocabulary is an edge of a lattice over the text,
 by its score. No piece runs across the start of a space-led word, so the lattice falls
 apart into words. A forward Viterbi pass gives the best score up to every position of a
 word; a backward A* search, for which these scores are exact estimates of what remains,
-then yields its segmentations best first. Distinct words are solved once per task.
+then yields its segmentations best first. A Python worker solves each distinct word once
+and keeps it for its later tasks.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +27,20 @@ from pyspark.sql import types as T
 from tessera.llm.common import slices
 
 SPACE = "▁"
-# A word takes the spaces before it; no piece of the vocabulary has a space after text.
-_WORDS = re.compile(r" *[^ ]+| +")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+
+
+def word_pattern(pieces: list[str]) -> re.Pattern:
+    """Cuts a text where no piece can run across.
+
+    A word takes the spaces before it, as no piece has a space after text. Line breaks
+    stand alone and Latin letters end before a punctuation mark, unless a piece joins them.
+    """
+    joined = "\n".join(pieces)
+    marks = "".join(m for m in ".,;:!?" if not re.search(f"[{LATIN}]{re.escape(m)}", joined))
+    if any("\n" in p for p in pieces):
+        return re.compile(" *[^ ]+| +")
+    return re.compile(rf" *[{LATIN}]++(?![^ \n{marks}])| *[^ \n]+| +|\n")
 
 
 class Lattice:
@@ -46,11 +61,21 @@ class Lattice:
         self._prefixes = {p[:k]: (None, 0.0) for p in self.pieces for k in range(1, len(p))}
         self._prefixes |= {p: ((i,), s) for p, (i, s) in self.pieces.items()}
         self.bytes = [reader.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.text = {i: p.encode() for p, (i, _) in self.pieces.items()}
-        self.text |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        spelled = {i: p.encode() for p, (i, _) in self.pieces.items()}
+        spelled |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.text = pa.array([spelled.get(i, b"") for i in range(len(reader))], pa.large_binary())
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10.0
-        self._known: dict[str, tuple[float, float, tuple[int, ...]]] = {}
+        self._words = word_pattern(list(self.pieces))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty memory: the place of each word in the columns of best scores and
+        losses, and where its best ids end in the column of ids."""
+        self._known: dict[str, int] = {}
+        self._searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        self._scores, self._losses = array("d"), array("d")
+        self._ids, self._ends = array("i"), array("q", [0])
 
     def edges(self, word: str, end: int) -> Iterator[tuple[int, tuple[int, ...], float]]:
         """Edges that end at ``end``: where they start, their ids and their score."""
@@ -109,32 +134,42 @@ class Lattice:
                 heapq.heappush(heap, (-(best[start] + score + done), own + ids, start, done + score))
         return found
 
-    def encode(self, text: str) -> list[tuple[float, list[int]]]:
+    def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
         """The ``n`` best segmentations of a whole text, best first.
 
         Only the ``n - 1`` words whose second choice costs least can differ from their best
         segmentation, as changing any one of them alone already beats the rest.
         """
-        words = _WORDS.findall(" " + text)  # the vocabulary opens a text with a space
+        words = self._words.findall(" " + text)  # the vocabulary opens a text with a space
         if len(self._known) > self._remember:
-            self._known.clear()
-        known = self._known
-        for word in set(words).difference(known):
+            self._forget()
+        for word in set(words).difference(self._known):
             best, loss, ids = self.forward(word)
-            known[word] = (best[-1], loss, ids)
-        solved = [known[w] for w in words]
-        total = sum(s[0] for s in solved)
-        open_words = heapq.nsmallest(self.n - 1, range(len(words)), key=lambda i: (solved[i][1], i))
-        choices = [self.search(words[i]) for i in open_words]
+            self._known[word] = len(self._scores)
+            self._scores.append(best[-1])
+            self._losses.append(loss)
+            self._ids.extend(ids)
+            self._ends.append(len(self._ids))
+        places = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        total = float(np.frombuffer(self._scores)[places].sum())
+        open_words = self._cheapest(np.frombuffer(self._losses)[places])
+        choices = [self._choices(words[i]) for i in open_words]
+        # Put the ids of all words, each a run in the column of ids, one after another.
+        stored = np.frombuffer(self._ends, np.int64)
+        sizes = stored[places + 1] - stored[places]
+        ends = np.cumsum(sizes)
+        ids = np.frombuffer(self._ids, np.int32)[np.repeat(stored[places + 1] - ends, sizes) + np.arange(ends[-1])]
+        del stored  # a column cannot grow while it is viewed
         # Best-first over how far down its list each open word goes.
         start = (0,) * len(choices)
         heap, seen, found = [(0.0, start)], {start}, []
         while heap and len(found) < self.n:
             cost, picks = heapq.heappop(heap)
-            parts = [s[2] for s in solved]
-            for i, options, pick in zip(open_words, choices, picks):
-                parts[i] = options[pick][1]
-            found.append((total - cost, [i for p in parts for i in p]))
+            pieces, at = [], 0
+            for i, options, pick in sorted(zip(open_words, choices, picks), key=lambda c: c[0]):
+                pieces += [ids[at : ends[i] - sizes[i]], np.array(options[pick][1], np.int32)]
+                at = ends[i]
+            found.append((total - cost, np.concatenate([*pieces, ids[at:]])))
             for k, options in enumerate(choices):
                 new = (*picks[:k], picks[k] + 1, *picks[k + 1 :])
                 if new[k] < len(options) and new not in seen:
@@ -142,9 +177,34 @@ class Lattice:
                     heapq.heappush(heap, (cost + options[picks[k]][0] - options[new[k]][0], new))
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation."""
-        return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def _choices(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        if word not in self._searched:
+            self._searched[word] = self.search(word)
+        return self._searched[word]
+
+    def _cheapest(self, losses: np.ndarray) -> list[int]:
+        """Places of the ``n - 1`` smallest losses, ties to the earlier word."""
+        few = min(self.n - 1, len(losses))
+        if not few:
+            return []
+        near = np.flatnonzero(losses <= np.partition(losses, few - 1)[few - 1])
+        return near[np.argsort(losses[near], kind="stable")][:few].tolist()
+
+    def decode(self, segmentations: list[np.ndarray]) -> list[str]:
+        """The texts of some segmentations."""
+        if not segmentations:
+            return []
+        spelled = self.text.take(pa.array(np.concatenate(segmentations), pa.int32()))
+        _, offsets, octets = spelled.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, segmentations)])].tolist()
+        octets = memoryview(octets or b"")
+        return [str(octets[a:b], "utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
+
+
+@lru_cache(maxsize=2)
+def _lattice(model: bytes, n: int) -> Lattice:
+    """One lattice per Python worker, so that tasks share the words already solved."""
+    return Lattice(model, n)
 
 
 def encode_nbest(
@@ -161,7 +221,7 @@ def encode_nbest(
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model.value, n)
+        lattice = _lattice(model.value, n)
         for batch in slices(batches, "text", 1 << 20):
             found = [lattice.encode(t or "") for t in batch.column("text").to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
@@ -171,7 +231,7 @@ def encode_nbest(
                     batch.column("doc_id").take(pa.array(rows)),
                     pa.array([r for f in found for r in range(1, len(f) + 1)], pa.int32()),
                     pa.array([s for s, _ in flat], pa.float64()),
-                    pa.array([np.array(ids, np.int32) for _, ids in flat], pa.list_(pa.int32())),
+                    pa.array([ids for _, ids in flat], pa.list_(pa.int32())),
                 ],
                 ["doc_id", "rank", "score", "ids"],
             )
@@ -192,8 +252,11 @@ def decode_ids(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> Dat
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lattice = Lattice(model.value, 1)
+        lattice = _lattice(model.value, 1)
         for batch in batches:
-            yield batch.map(lambda ids: None if ids is None else lattice.decode(list(ids))).astype(object)
+            out = pd.Series(None, index=batch.index, dtype=object)
+            held = batch.notna()
+            out[held] = lattice.decode(batch[held].tolist())
+            yield out
 
     return encoded.withColumn("text", decode(ids_col))

@@ -71,11 +71,11 @@ def _all_segmentations(lattice, text):
 def test_segmentations_are_the_best_ones(tokenizers_dir):
     with open(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), "rb") as f:
         lattice = Lattice(f.read(), 5)
-    for text in ("", "in the", "  then", "é漢▁x", "that is", "a\nb"):
+    for text in ("", "in the", "  then", "é漢▁x", "that is", "a\nb", "in, a.b"):
         found, every = lattice.encode(text), _all_segmentations(lattice, " " + text)
         assert np.allclose([s for s, _ in found], [s for s, _ in every[:5]])
         assert len({tuple(i) for _, i in found}) == len(found) == min(5, len(every))
-        assert all(lattice.decode(i) == text for _, i in found)
+        assert lattice.decode([i for _, i in found]) == [text] * len(found)
 
 
 def test_segmentation_round_trip(docs, empty, tokenizers_dir):
