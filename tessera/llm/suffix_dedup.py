@@ -25,17 +25,39 @@ LEAD = 8
 LAST = (1 << 63) - 1
 
 
+def leads_at(text: bytes) -> np.ndarray:
+    """The 8 bytes from every position on, as one number."""
+    octets = np.frombuffer(text, np.uint8)
+    leads = np.zeros(max(0, len(text) - LEAD + 1), np.uint64)
+    for k in range(LEAD):
+        leads <<= np.uint64(8)
+        leads |= octets[k : k + len(leads)]
+    return leads
+
+
+def mix(numbers: np.ndarray) -> np.ndarray:
+    """Spread numbers over 64 bits."""
+    mixed = (numbers ^ numbers >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def window_hashes(text: bytes, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from every position on. Each pass joins two windows,
+    which overlap in the last one."""
+    hashes, reach = leads_at(text), LEAD
+    while reach < length:
+        step = min(reach, length - reach)
+        hashes = mix(hashes[:-step]) * np.uint64(3) + hashes[step:]
+        reach += step
+    return hashes
+
+
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with one anchor: first start, end of starts, anchor."""
     count = len(text) - length + 1
     if count < 1:
         return (np.empty(0, np.int64),) * 3
-    octets = np.frombuffer(text, np.uint8)
-    leads = np.zeros(len(text) - LEAD + 1, np.uint64)
-    for k in range(LEAD):
-        leads = leads << np.uint64(8) | octets[k : k + len(leads)]
-    mixed = (leads ^ leads >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
+    mixed = mix(leads_at(text))
     # The leftmost smallest hash of a doubling range, then of the exact width.
     width, reach, at = length - LEAD + 1, 1, np.arange(len(mixed))
     while reach < width:
@@ -47,6 +69,28 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return first, np.append(first[1:], count), at[first]
 
 
+def sort_by_words(words: np.ndarray) -> np.ndarray:
+    """The order of columns by their words from top to bottom.
+
+    Each pass sorts by one word, and only the columns that still tie go on to the next,
+    grouped by the place where their tie starts.
+    """
+    order = np.argsort(words[0], kind="stable")
+    places, group = np.arange(len(order)), np.zeros(len(order), np.int64)
+    for above, below in zip(words, words[1:]):
+        rows = order[places]
+        new = np.append(True, (above[rows[1:]] != above[rows[:-1]]) | (group[1:] != group[:-1]))
+        starts = np.flatnonzero(new)
+        sizes = np.diff(np.append(starts, len(rows)))
+        tied = np.repeat(sizes > 1, sizes)
+        places, group = places[tied], np.repeat(starts, sizes)[tied]
+        if not len(places):
+            break
+        rows = order[places]
+        order[places] = rows[np.lexsort((below[rows], group))]
+    return order
+
+
 def repeated(held: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges of ``held`` whose strings also start in a document with a smaller id.
 
@@ -70,7 +114,9 @@ def repeated(held: pd.DataFrame, length: int) -> pd.DataFrame:
         padded = -(-length // 8) * 8
         suffixes = np.frombuffer(b"".join(p[o : o + length].ljust(padded, b"\0") for p, o in zip(own, offsets)),
                                  np.uint8).reshape(len(own), padded)
-        order = np.lexsort(suffixes.view(">u8").T[::-1])
+        # Machine byte order, one row per word: sorting is several times faster that way.
+        words = np.ascontiguousarray(suffixes.view(">u8").T, np.uint64)
+        order = sort_by_words(words)
         differ = suffixes[order[1:]] != suffixes[order[:-1]]
         common = np.where(differ.any(1), differ.argmax(1), length)
         near = np.zeros(len(own), np.int64)
@@ -78,11 +124,18 @@ def repeated(held: pd.DataFrame, length: int) -> pd.DataFrame:
         near[order[:-1]] = np.maximum(near[order[:-1]], common)
         # A shared string has at most ``offset`` bytes before the anchor.
         open_rows = np.flatnonzero(near + offsets >= length)
-        strings = [own[i][k : k + length] for i in open_rows for k in range(len(own[i]) - length + 1)]
-        if strings:
-            counts = np.array([len(own[i]) - length + 1 for i in open_rows])
-            row = np.repeat(rows[open_rows], counts)
-            at = starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        held_bytes = b"".join([own[i] for i in open_rows])
+        counts = np.array([len(own[i]) - length + 1 for i in open_rows], np.int64)
+        row = np.repeat(rows[open_rows], counts)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = starts[row] + within
+        # Where each string starts in ``held_bytes``: every part before adds its last bytes.
+        place = np.arange(len(row)) + np.repeat(np.arange(len(counts)) * (length - 1), counts)
+        # Strings with a hash of their own are alone; the others are compared byte by byte.
+        twice = pd.Series(window_hashes(held_bytes, length)[place]).duplicated(keep=False).to_numpy()
+        row, at, place = row[twice], at[twice], place[twice]
+        if len(row):
+            strings = [held_bytes[k : k + length] for k in place.tolist()]
             code = pa.array(strings, pa.large_binary()).dictionary_encode().indices.to_numpy()
             lowest = np.full(code.max() + 1, LAST, np.int64)
             np.minimum.at(lowest, code, docs[row])
@@ -132,9 +185,13 @@ def lead_of(parts: pd.Series, anchor: pd.Series) -> np.ndarray:
 
 def suffixes(docs: list[int], texts: list[bytes], length: int) -> pd.DataFrame:
     """The anchored suffixes of some documents."""
-    rows = [(doc, a, 0, at - a, text[a : b + length - 1])
-            for doc, text in zip(docs, texts) for a, b, at in zip(*(x.tolist() for x in anchors(text, length)))]
-    return pd.DataFrame(rows, columns=_WIRE.names)
+    found = [anchors(text, length) for text in texts]
+    start, end, at = (np.concatenate(x) for x in zip(*found))
+    parts = [text[a:b] for text, (first, last, _) in zip(texts, found)
+             for a, b in zip(first.tolist(), (last + (length - 1)).tolist())]
+    doc = np.repeat(np.array(docs, np.int64), [len(first) for first, _, _ in found])
+    return pd.DataFrame({"doc": doc, "start": start, "end": 0, "anchor": at - start,
+                         "part": pd.Series(parts, dtype=object)})
 
 
 def remove_repeats(
