@@ -70,6 +70,13 @@ def vocabulary(docs: DataFrame, top_n: int = 100) -> DataFrame:
     )
 
 
+def stored_vocabulary(docs: DataFrame, top_n: int = 100) -> DataFrame:
+    """The vocabulary as a local table of at most ``top_n`` rows, computed once however
+    many later steps read it."""
+    found = vocabulary(docs, top_n)
+    return found.sparkSession.createDataFrame([tuple(r) for r in found.collect()], found.schema)
+
+
 def vocabulary_terms(docs: DataFrame, vocab: DataFrame, id_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Term frequencies of vocabulary tokens only, with ``idf`` and ``index`` attached."""
     occ = docs.select(id_col, *keep, F.explode("tokens").alias("token"))
@@ -116,18 +123,19 @@ def _weights(rows: list[tuple[str, float]], decimals: int | None, absent: float
 
 def tfidf_arrays(
     docs: DataFrame, vocab: DataFrame, id_col: str, decimals: int | None = 3, fill: float | None = None,
-    keep_empty: bool = False,
+    keep_empty: bool = False, keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per document, ``weights``: raw count times idf for each vocabulary token, in
     vocabulary order, optionally rounded; ``fill`` (NULL by default) where absent.
 
-    Documents without a vocabulary token are dropped unless ``keep_empty``.
+    Documents without a vocabulary token are dropped unless ``keep_empty``; ``keep`` columns
+    are carried along.
     """
     rows = vocabulary_rows(vocab)
-    counts = term_counts(docs, vocab, id_col, len(rows))
+    counts = term_counts(docs, vocab, id_col, len(rows), keep)
     if not keep_empty:
         counts = counts.where(F.exists("counts", lambda c: c > 0))
-    return counts.select(id_col, F.array(*_weights(rows, decimals, fill)).alias("weights"))
+    return counts.select(id_col, *keep, F.array(*_weights(rows, decimals, fill)).alias("weights"))
 
 
 def tfidf_pivot(

@@ -152,3 +152,26 @@ def load_artists(spark: SparkSession, folder: str, table: str = "artists_loaded"
     typed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ARTIST_SCHEMA.fields])
     strings = [f.name for f in ARTIST_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
     return replace_table(typed.fillna("", subset=strings), table)
+
+
+def artist_catalogue_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalogue entry per artist name, so that rankings count no artist twice.
+
+    Names compare exactly; an entry without a name stays alone. The merged entry has the
+    ``mbid`` of the most played one (ties to the smallest), the highest listener and play
+    counts, and all distinct tags in order. Entries are first combined per name and tag,
+    so a name with very many entries never gathers more than its distinct tags.
+    """
+    unnamed = F.coalesce(F.col("artist_lastfm"), F.lit("")) == ""
+    order = F.struct(F.col("scrobbles_lastfm").isNull(), -F.col("scrobbles_lastfm").cast("long"), "mbid")
+    tags = F.array_distinct(F.coalesce(tg.tag_array("tags_lastfm"), F.array().cast("array<string>")))
+    entries = _artists(spark, folder).select(
+        "artist_lastfm", F.when(unnamed, F.col("mbid")).alias("alone"), order.alias("best"), "listeners_lastfm",
+        "scrobbles_lastfm", F.posexplode_outer(tags).alias("pos", "tag"))
+    first = F.when(F.coalesce("pos", F.lit(0)) == 0, 1)  # one of an entry's rows counts it
+    highest = [F.max("listeners_lastfm").alias("listeners_lastfm"), F.max("scrobbles_lastfm").alias("scrobbles_lastfm")]
+    per_tag = entries.groupBy("artist_lastfm", "alone", "tag").agg(
+        F.count(first).alias("n"), F.min("best").alias("best"), *highest)
+    merged = per_tag.groupBy("artist_lastfm", "alone").agg(
+        F.min("best").alias("best"), F.sum("n").alias("n_entries"), F.array_sort(F.collect_list("tag")).alias("tags"), *highest)
+    return merged.select("best.mbid", "artist_lastfm", "n_entries", "tags", "listeners_lastfm", "scrobbles_lastfm")

@@ -5,17 +5,20 @@ model."""
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.strings import unsigned_int
+from tessera.functions.text import text_tokens
+from tessera.functions.vectors import euclidean_distance
 from tessera.ml.linreg import LinearRegressionGDModel
 from tessera.ml.solvers import gram, least_squares
 from tessera.operators import tfidf as TF
 from tessera.operators.moments import moments
-from tessera.operators.similarity import close_pairs
+from tessera.operators.ordering import top_k
 from tessera.operators.sketches import approx_top_items
 from tessera.session import freeze, work_path
 from tessera.sources.sinks import read_csv, write_csv
@@ -71,13 +74,13 @@ def review_tfidf(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFr
 
 def review_tfidf_rows(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:
     docs = _docs(spark, folder)
-    return TF.tfidf_arrays(docs, TF.vocabulary(docs, top_n), ID, decimals=3)
+    return TF.tfidf_arrays(docs, TF.stored_vocabulary(docs, top_n), ID, decimals=3)
 
 
 def review_tfidf_pivot(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:
     """Document by vocabulary matrix, one column per token, rounded to three places."""
     docs = _docs(spark, folder)
-    return TF.tfidf_pivot(docs, TF.vocabulary(docs, top_n), ID, decimals=3)
+    return TF.tfidf_pivot(docs, TF.stored_vocabulary(docs, top_n), ID, decimals=3)
 
 
 def hotel_top_terms(spark: SparkSession, folder: str, top_n: int = TOP_N, k: int = 10) -> DataFrame:
@@ -157,31 +160,31 @@ def approx_top_review_tokens(spark: SparkSession, folder: str, top_n: int = TOP_
     return approx_top_items(occ, "token", top_n, max_tracked=1_000_000, count_name="approx_df")
 
 
-def _dense_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Every document's TF-IDF vector in vocabulary order, zeros for absent tokens."""
-    arrays = TF.tfidf_arrays(docs, vocab, ID, decimals=None, fill=0.0, keep_empty=True)
-    return arrays.select(ID, F.col("weights").alias("vec"))
-
-
 def review_near_duplicates(
     spark: SparkSession, folder: str, threshold: float = 0.1, min_tokens: int = 20, top_n: int = TOP_N
 ) -> DataFrame:
     """Pairs of long reviews whose TF-IDF vectors lie closer than ``threshold``.
 
     The vocabulary comes from all documents; only documents with ``min_tokens`` kept
-    tokens take part. Pairs come from the exact grid join, so none is missed.
+    tokens take part. One count more of a token puts two reviews at least its idf apart, so
+    a pair agrees on the counts of every token whose idf reaches the threshold. An
+    equi-join on those counts finds all pairs; the few other tokens give the distance.
     """
     docs = _docs(spark, folder)
-    vocab = TF.vocabulary(docs, top_n)
-    dim = len(TF.vocabulary_rows(vocab))
-    if dim == 0:
-        return spark.createDataFrame([], "review_id_a bigint, review_id_b bigint, distance double")
-    long_docs = docs.where(F.size("tokens") >= min_tokens)
-    vectors = freeze(_dense_vectors(long_docs, vocab))
-    pairs = close_pairs(vectors, ID, "vec", dim, threshold, k=3)
-    return pairs.where(F.col("id_a") < F.col("id_b")).select(
-        F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "distance"
-    )
+    vocab = TF.stored_vocabulary(docs, top_n)
+    idfs = [idf for _, idf in TF.vocabulary_rows(vocab)]
+    counts = TF.term_counts(docs.where(F.size("tokens") >= min_tokens), vocab, ID, len(idfs))
+    # An idf rounded in the last digits must not shut a pair out.
+    common = [i for i, idf in enumerate(idfs) if idf < threshold * (1 + 1e-9)]
+    fixed = [F.col("counts").getItem(i).cast("string") for i in range(len(idfs)) if i not in common]
+    rest = [F.col("counts").getItem(i) * F.lit(idfs[i]) for i in common]
+    keyed = freeze(counts.select(ID, F.concat_ws(",", *fixed).alias("key"),
+                                 F.array(*rest).cast("array<double>").alias("rest")))
+    a = keyed.select(F.col(ID).alias("review_id_a"), "key", F.col("rest").alias("rest_a"))
+    b = keyed.select(F.col(ID).alias("review_id_b"), "key", F.col("rest").alias("rest_b"))
+    pairs = a.join(b, "key").where("review_id_a < review_id_b")
+    near = pairs.select("review_id_a", "review_id_b", euclidean_distance("rest_a", "rest_b").alias("distance"))
+    return near.where(F.col("distance") < threshold)
 
 
 def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:
@@ -193,12 +196,12 @@ def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) ->
     least-squares fitted values.
     """
     docs = _docs(spark, folder, keep=("rating",))
-    vocab = TF.vocabulary(docs, top_n)
+    vocab = TF.stored_vocabulary(docs, top_n)
     dim = len(TF.vocabulary_rows(vocab))
     stars = unsigned_int("rating")
-    train_docs = docs.where(stars.between(1, 5))
-    vectors = _dense_vectors(train_docs, vocab)
-    data = freeze(vectors.join(train_docs.select(ID, stars.cast("double").alias("rating")), ID))
+    rated = docs.where(stars.between(1, 5)).withColumn("rating", stars.cast("double"))
+    vectors = TF.tfidf_arrays(rated, vocab, ID, decimals=None, fill=0.0, keep_empty=True, keep=("rating",))
+    data = freeze(vectors.withColumnRenamed("weights", "vec"))
     stats = gram(data, "vec", "rating", dim)
     if stats.n == 0:
         return spark.createDataFrame([], f"{ID} bigint, rating double, prediction double")
@@ -223,3 +226,49 @@ def review_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         F.min(ID).alias("canonical_id"), F.count(F.lit(1)).alias("n_copies")
     ).where(F.col("n_copies") > 1)
     return cands.join(groups, ["_h", "review"]).select(ID, "canonical_id", "n_copies")
+
+
+PHRASES = ("quiet room with a view", "dirty bathroom and rude staff", "parking near the airport")
+
+
+def review_search(
+    spark: SparkSession, folder: str, phrases: tuple[str, ...] = PHRASES, k: int = 10
+) -> DataFrame:
+    """The ``k`` reviews most like each search phrase, by cosine of TF-IDF over all tokens.
+
+    ``score`` is rounded to six places; reviews that score 0 are left out and ties go to the
+    smaller review id. Scores of all phrases come from one aggregate per review. The most
+    frequent tokens take their weights from a broadcast of bounded size, so that none of
+    them is a hot key of the join with the other tokens.
+    """
+    docs = _docs(spark, folder)
+    n = docs.count()
+    weights = TF.document_frequency(docs).select("token", "df", F.log((n + 1.0) / (F.col("df") + 1.0)).alias("idf"))
+    asked = spark.createDataFrame([(p,) for p in phrases], "phrase string").select(
+        "phrase", F.explode(text_tokens("phrase")).alias("token"))
+    wanted = asked.groupBy("phrase", "token").agg(F.count(F.lit(1)).alias("n"))
+    vectors = {p: {} for p in phrases}
+    for r in weights.join(F.broadcast(wanted), "token").collect():  # no more rows than the phrases have words
+        vectors[r.phrase][r.token] = r.n * r.idf
+
+    frequent = freeze(top_k(weights, [F.desc("df"), F.asc("token")], 10_000).select("token", "idf"))
+    terms = TF.term_frequency(docs, ID).join(F.broadcast(frequent), "token", "left")
+    rare = terms.where("idf IS NULL").drop("idf").join(weights.select("token", "idf"), "token")
+    weighted = terms.where("idf IS NOT NULL").unionByName(rare).select(
+        ID, "token", (F.col("tf") * F.col("idf")).alias("weight"))
+
+    def dot(vector: dict[str, float]):
+        factor = F.lit(0.0)
+        for token, weight in vector.items():
+            factor = F.when(F.col("token") == token, F.lit(weight)).otherwise(factor)
+        return F.sum(F.col("weight") * factor)
+
+    norms = [math.sqrt(sum(w * w for w in vectors[p].values())) for p in phrases]
+    scored = weighted.groupBy(ID).agg(
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+        F.array(*[F.struct(F.lit(p).alias("phrase"), dot(vectors[p]).alias("dot"), F.lit(norm).alias("phrase_norm"))
+                  for p, norm in zip(phrases, norms)]).alias("found"))
+    rows = scored.select(ID, "norm", F.inline("found")).where("dot > 0").select(
+        "phrase", ID, F.round(F.col("dot") / (F.col("norm") * F.col("phrase_norm")), 6).alias("score")).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("phrase").orderBy(F.desc("score"), F.asc(ID)))
+    return rows.select("phrase", rank.alias("rank"), ID, "score").where(F.col("rank") <= k)

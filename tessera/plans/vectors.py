@@ -146,6 +146,19 @@ def approx_similarity_join(spark: SparkSession, folder: str, threshold: float =
     return pairs.where(F.col("vec_id_a") < F.col("vec_id_b"))
 
 
+def two_table_similarity_join(spark: SparkSession, folder: str, threshold: float = THRESHOLD,
+                              seed: int = SEED, tables: int = 16, bits: int = 16) -> DataFrame:
+    """Incoming query vectors matched with stored vectors closer than ``threshold``, from a
+    bucket join on a model fitted on the stored ones. Equal vectors always meet."""
+    stored = _vectors(spark, folder)
+    queries = read_table(spark, folder, "query_vectors", ["query_id", "features"])
+    if _dim(stored) is None:
+        return spark.createDataFrame([], "query_id bigint, vec_id bigint, distance double")
+    model = HyperplaneLSH(numHashTables=tables, bitsPerTable=bits, seed=seed).fit(stored)
+    return model.approx_similarity_join(queries, threshold, "query_id", strategy="buckets", other=stored,
+                                        other_id_col="vec_id")
+
+
 def lsh_model_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Save the given model, load it, copy it, and hash with the copy."""
     base = path or run_path(spark, "vectors", _tag(folder), "round_trip")

@@ -10,6 +10,7 @@ from tessera.plans import reference_sql
 from .oracle import assert_same_rows
 
 KEYS = {
+    "artist_catalogue_merge": ["mbid"],
     "tag_leaders": ["tag", "mbid"],
     "top_tags": ["tag"],
     "top_tags_untrimmed": ["tag_raw"],

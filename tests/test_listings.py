@@ -11,6 +11,7 @@ from tessera.plans import reference_sql
 from .oracle import assert_same_rows
 
 KEYS = {
+    "host_portfolios": ["host_id"],
     "listing_price_values": ["line_id"],
     "price_mean_report": None,
     "price_variance_report": None,

@@ -13,7 +13,13 @@ from tessera.plans import reviews as R
 
 from .oracle import assert_same_rows
 
+def _dense_vectors(docs, vocab):
+    arrays = TF.tfidf_arrays(docs, vocab, "review_id", decimals=None, fill=0.0, keep_empty=True)
+    return arrays.withColumnRenamed("weights", "vec")
+
+
 KEYS = {
+    "review_search": ["phrase", "rank"],
     "review_clean_text": ["review_id"],
     "review_tokens": ["review_id", "pos"],
     "review_corpus_size": None,
@@ -107,7 +113,7 @@ def test_csv_round_trip_keeps_hard_values(spark, tmp_path):
 def _dense(spark, folder):
     docs = R._docs(spark, folder)
     vocab = TF.vocabulary(docs, 100)
-    vec = R._dense_vectors(docs, vocab)
+    vec = _dense_vectors(docs, vocab)
     toks = docs.select("review_id", F.size("tokens").alias("n"))
     return vec.join(toks, "review_id").toPandas()
 
@@ -130,7 +136,7 @@ def test_rating_model_matches_least_squares(spark, sf001):
     docs = R._docs(spark, sf001, keep=("rating",))
     vocab = TF.vocabulary(docs, 100)
     train = docs.where(F.col("rating").rlike(r"\A[0-9]+\z") & F.col("rating").try_cast("int").between(1, 5))
-    pdf = R._dense_vectors(train, vocab).join(train.select("review_id", F.col("rating").cast("double").alias("y")), "review_id").toPandas()
+    pdf = _dense_vectors(train, vocab).join(train.select("review_id", F.col("rating").cast("double").alias("y")), "review_id").toPandas()
     X = np.hstack([np.array(pdf.vec.tolist()), np.ones((len(pdf), 1))])
     w, *_ = np.linalg.lstsq(X, pdf.y.to_numpy(), rcond=None)
     want = dict(zip(pdf.review_id, X @ w))

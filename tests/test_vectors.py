@@ -10,7 +10,7 @@ from tessera.operators.similarity import close_pairs
 from tessera.plans import reference_sql
 from tessera.plans import vectors as V
 
-from .oracle import assert_same_rows
+from .oracle import assert_same_rows, duckdb_frame
 
 KEYS = {
     "lsh_signatures": ["vec_id"],
@@ -139,3 +139,30 @@ def test_fitted_hashing_job(spark, sf001, tmp_path):
     df = V.lsh_hash_vectors(spark, sf001, path=str(tmp_path / "m")).collect()
     assert all(len(r.signature) == 4 and set(r.signature) <= {1, -1} for r in df)
     assert len(HyperplaneLSHModel.load(str(tmp_path / "m")).getPlanes()) == 4
+
+
+@pytest.mark.parametrize("strategy", ["grid", "buckets"])
+def test_join_of_two_tables(spark, strategy):
+    rng = np.random.default_rng(3)
+    a, b = rng.standard_normal((60, 4)), rng.standard_normal((80, 4))
+    b[:5] = a[:5]
+    model = HyperplaneLSH(inputCol="v", numHashTables=40, bitsPerTable=2, seed=1).fit(
+        spark.createDataFrame([(b[0].tolist(),)], "v array<double>"))
+    left = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(a)], "a_id long, v array<double>")
+    right = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(b)], "b_id long, v array<double>")
+    pairs = model.approx_similarity_join(left, 1.0, "a_id", strategy=strategy, other=right, other_id_col="b_id")
+    got = [(r.a_id, r.b_id) for r in pairs.collect()]
+    near = np.linalg.norm(a[:, None] - b[None], axis=2) < 1.0
+    assert sorted(got) == [tuple(map(int, p)) for p in np.argwhere(near)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_query_vectors_meet_their_close_vectors(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = duckdb_frame(folder, reference_sql("two_table_similarity_join"))
+    want = {(a, b): d for a, b, d in want.itertuples(index=False)}
+    rows = V.two_table_similarity_join(spark, folder).collect()
+    got = {(r.query_id, r.vec_id): r.distance for r in rows}
+    assert len(got) == len(rows) and got.keys() <= want.keys() and len(got) >= 0.9 * len(want)
+    assert all(abs(d - want[p]) < 1e-9 for p, d in got.items())
+    assert {p for p, d in want.items() if d == 0} <= got.keys()
