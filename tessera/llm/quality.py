@@ -38,14 +38,15 @@ def signals(text: str) -> np.ndarray:
     ).tolist()
     words = text.split()
     n = max(1, len(words))
-    # Distinct words among the first 100 of every 1,000, so long texts compare with short.
-    windows = [words[i : i + 100] for i in range(0, len(words), 1000)]
+    # Counted within every 100 words, so long texts compare with short. A short last window
+    # weighs by its words.
+    distinct = sum(len(set(words[i : i + 100])) for i in range(0, len(words), 100))
     return np.array(
         [
             symbols / max(1, len(octets) - spaces),
             capitals / max(1, letters + capitals),
             sum(map(eq, words, words[1:])) / n,
-            np.mean([len(set(w)) / len(w) for w in windows]) if windows else 0.0,
+            distinct / n,
             min(1.0, 5 * ends / n),
             digits / max(1, len(octets) - spaces),
             sum(len(w) == 1 and not w.isalnum() for w in words) / n,

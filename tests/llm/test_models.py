@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.multi_index import nearest_vectors
 from tessera.llm.pii import find_spans, fit_tagger, mask_personal_data, pattern_spans, personal_data, train_tagger
-from tessera.llm.quality import fit_quality
+from tessera.llm.quality import fit_quality, signals
 
 WORDS = "the of river house light and green with over small table under bright stone walks slowly".split()
 
@@ -29,6 +29,14 @@ def test_quality_separates_junk_from_prose(spark, empty):
     assert empty.select(fit_quality(empty).score(F.col("text"))).count() == 0
 
 
+def test_word_variety_covers_the_whole_text():
+    varied, phrase = [f"word{i}" for i in range(900)], ["buy", "now"] * 450
+    assert signals(" ".join(varied[:100] + phrase))[3] < 0.3
+    assert signals(" ".join(phrase[:100] + varied))[3] > 0.5
+    assert signals(" ".join(phrase[:100] + varied[:1]))[3] < 0.3
+    assert signals("")[3] == 0
+
+
 def test_personal_data_patterns():
     text = "a@b.co x@y 1.2.3.4 300.1.1.1 4111 1111 1111 1111 4111111111111112 +1 (202) 555-0147 +12"
     assert [(s.kind, text[s.start : s.end]) for s in pattern_spans(text)] == [
