@@ -11,7 +11,8 @@ of a text are reconciled together, best first.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import stage
 from tessera.llm.tagger import CharTagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -189,12 +191,53 @@ def find_spans(texts: list[str], tagger: CharTagger | None) -> list[list[Span]]:
     return merged
 
 
+def passages(text: str) -> list[tuple[str, str]]:
+    """Short passages to train on, as kind and text: one for each kind that the patterns find,
+    and one without a match, of kind "". Hashes choose among several."""
+
+    def around(at: int) -> str:
+        return text[max(0, at - 50) : at + 51]
+
+    def order(passage: str) -> tuple[int, str]:
+        return zlib.crc32(passage.encode("utf-8", "replace")), passage
+
+    found: dict[str, str] = {}
+    for s in pattern_spans(text):
+        own = around(_TRIGGER.search(text, s.start).start())
+        found[s.kind] = min(found.get(s.kind, own), own, key=order)
+    others = {m.start() // 100: m.start() for m in _TRIGGER.finditer(text)}
+    plain = next((p for p in sorted(map(around, others.values()), key=order) if not pattern_spans(p)), None)
+    return [*found.items(), *([("", plain)] if plain else [])]
+
+
+def training_passages(docs: DataFrame, text_col: str = "text", examples: int = 1500, seed: int = 5) -> list[str]:
+    """At most ``examples`` different passages out of all of ``docs``, the same in every run.
+
+    Each kind, and passages without a match, get equal shares as far as they go. A document
+    gives at most one passage to each share, and a seeded hash chooses among documents.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([p for t in batch["text"] for p in passages(t)], columns=["kind", "text"])
+
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    found = stage(texts.mapInPandas(cut, "kind string, text string").distinct(), "passages")
+    # The hash is even over [0, 1), so twice the wanted share of a kind surely holds enough.
+    order = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    near = F.lit(False)
+    for row in found.groupBy("kind").count().collect():
+        near |= (F.col("kind") == row["kind"]) & (order < 2 * examples / row["count"])
+    drawn = found.where(near).withColumn("order", order).toPandas().sort_values(["order", "text"])
+    turn = drawn.groupby("kind").cumcount()
+    dealt = drawn.assign(turn=turn).sort_values(["turn", "order", "text"])["text"]
+    return dealt.drop_duplicates().head(examples).tolist()  # one passage can hold two kinds
+
+
 def fit_tagger(docs: DataFrame, text_col: str = "text", examples: int = 1500) -> CharTagger | None:
-    """Train the tagger on at most ``examples`` short passages of ``docs`` around digits
-    and at signs. Without any labelled passage there is no tagger, only patterns."""
-    passages = F.regexp_extract_all(text_col, F.lit(r"(?s).{0,50}[0-9@].{0,50}"), F.lit(0))
-    rows = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.explode(passages).alias("text")).limit(examples)
-    return train_tagger(r["text"] for r in rows.collect())
+    """Train the tagger on at most ``examples`` short passages from all of ``docs``. If the
+    patterns match nowhere there is no tagger, only patterns."""
+    return train_tagger(training_passages(docs, text_col, examples))
 
 
 def personal_data(text: Column, tagger: CharTagger | None) -> Column:

@@ -6,7 +6,15 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm.multi_index import nearest_vectors
-from tessera.llm.pii import find_spans, fit_tagger, mask_personal_data, pattern_spans, personal_data, train_tagger
+from tessera.llm.pii import (
+    find_spans,
+    fit_tagger,
+    mask_personal_data,
+    pattern_spans,
+    personal_data,
+    train_tagger,
+    training_passages,
+)
 from tessera.llm.quality import fit_quality, signals
 
 WORDS = "the of river house light and green with over small table under bright stone walks slowly".split()
@@ -70,6 +78,18 @@ def test_personal_data_over_odd_rows(docs, empty):
     assert fit_tagger(empty) is None
 
 
+def test_tagger_learns_from_the_whole_table(spark):
+    # Invented numbers: a long list without personal data comes before the labelled rows.
+    rows = [(" ".join(f"item {i} costs" for i in range(30_000)),)]
+    rows += [(f"call +1 (202) 555-{i:04} or write to user{i}@mail.example.org",) for i in range(60)]
+    table = spark.createDataFrame(rows, "text string").coalesce(1)
+    chosen = training_passages(table, examples=40)
+    assert len(set(chosen)) == len(chosen) == 40
+    assert sum(bool(pattern_spans(p)) for p in chosen) >= 30
+    assert chosen == training_passages(table.repartition(5), examples=40)
+    assert fit_tagger(table, examples=40) is not None
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
