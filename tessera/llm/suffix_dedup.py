@@ -5,7 +5,9 @@ in it with the smallest hash. Equal strings have equal anchors, so only about on
 in twenty needs sorting, each with the bytes of all strings anchored there. Sampled
 splitters range-partition the suffixes by their leading bytes, which keeps equal leads
 together; each part is sorted locally, key word by key word, and neighbours are compared.
-Only suffixes that agree with a neighbour far enough are cut into their strings.
+Only suffixes that agree with a neighbour far enough are cut into their strings. Suffixes
+with a very frequent lead would be too many for one part: they are cut into their strings
+at once, which are dealt by a hash of all their bytes.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from tessera.llm.common import slices
 
 LEAD = 8
 LAST = (1 << 63) - 1
+SINGLE = -1  # in place of an anchor: the row has one string, not a suffix
 
 
 def leads_at(text: bytes) -> np.ndarray:
@@ -145,6 +148,33 @@ def repeated(held: pd.DataFrame, length: int) -> pd.DataFrame:
     return merge(pd.DataFrame({"doc": doc, "start": start, "end": end}))
 
 
+def single_strings(held: pd.DataFrame, length: int) -> tuple[pd.DataFrame, np.ndarray, pd.DataFrame]:
+    """The strings of some suffixes, each with the ranges it covers in its first holder; a
+    hash of each; and the ranges of all later holders."""
+    parts = held["part"].tolist()
+    counts = np.array([len(p) - length + 1 for p in parts], np.int64)
+    row = np.repeat(np.arange(len(parts)), counts)
+    start = held["start"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    strings = pa.array([p[k : k + length] for p, n in zip(parts, counts.tolist()) for k in range(n)], pa.large_binary())
+    codes = strings.dictionary_encode()
+    code, docs = codes.indices.to_numpy(), held["doc"].to_numpy()[row]
+    lowest = np.full(len(codes.dictionary), LAST, np.int64)
+    np.minimum.at(lowest, code, docs)
+    later = docs > lowest[code]
+    known = pd.DataFrame({"doc": docs, "start": start, "end": start + length})[later]
+    # A long run of one character is one range of one string.
+    first = merge(pd.DataFrame({"doc": code, "start": start, "end": start + length})[~later])
+    code = first["doc"].to_numpy()
+    hashes = window_hashes(b"".join(codes.dictionary.to_pylist()), length)[::length]
+    return (first.assign(doc=lowest[code], anchor=SINGLE, part=codes.dictionary.take(pa.array(code)).to_pylist()),
+            hashes[code], known)
+
+
+def repeated_singles(held: pd.DataFrame) -> pd.DataFrame:
+    """Ranges of single strings that a document with a smaller id holds too."""
+    return held.loc[held["doc"] > held.groupby("part")["doc"].transform("min"), ["doc", "start", "end"]]
+
+
 def merge(ranges: pd.DataFrame) -> pd.DataFrame:
     """Unite overlapping and touching ranges of each document."""
     if ranges.empty:
@@ -194,6 +224,30 @@ def suffixes(docs: list[int], texts: list[bytes], length: int) -> pd.DataFrame:
                          "part": pd.Series(parts, dtype=object)})
 
 
+def frequent_leads(leads: np.ndarray, buckets: int) -> tuple[np.ndarray, int]:
+    """Sampled leads that would fill more than four buckets, and how many buckets their
+    single strings need, about twenty for each suffix."""
+    values, counts = np.unique(leads, return_counts=True)
+    often = counts * buckets > 4 * len(leads)
+    return values[often], max(1, -(-20 * int(counts[often].sum()) * buckets // max(1, len(leads))))
+
+
+def deal(
+    held: pd.DataFrame, splitters: np.ndarray, frequent: np.ndarray, spread: int, length: int
+) -> tuple[list[tuple[int, pd.DataFrame]], pd.DataFrame]:
+    """Suffixes by bucket, those with frequent leads as single strings in ``spread`` buckets
+    of their own, and ranges found to repeat on the way."""
+    lead = lead_of(held["part"], held["anchor"])
+    hot = np.isin(lead, frequent)
+    dealt = list(held[~hot].groupby(np.searchsorted(splitters, lead[~hot], side="right")))
+    held, known = held[hot], [pd.DataFrame({"doc": [], "start": [], "end": []}, dtype="int64")]
+    for at in range(0, len(held), 20_000):
+        singles, hashes, later = single_strings(held.iloc[at : at + 20_000], length)
+        dealt += singles.groupby(len(splitters) + 1 + (hashes % np.uint64(spread)).astype(np.int64))
+        known.append(merge(later))
+    return dealt, pd.concat(known)
+
+
 def remove_repeats(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -211,7 +265,8 @@ def remove_repeats(
     as the last. Identical rows give identical results; one id must not have two texts.
 
     The splitters come from about ``sample_rows`` documents. A bucket has the suffixes of
-    about ``bucket_bytes`` of text and is compared in one task.
+    about ``bucket_bytes`` of text and is compared in one task. A lead that would fill four
+    buckets there has its strings dealt one by one.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col), F.lit(LAST)).cast("long").alias("doc"),
                         F.col(text_col).alias("text"))
@@ -221,6 +276,7 @@ def remove_repeats(
     buckets = max(1, -(-size // bucket_bytes))
     places = np.arange(1, buckets) * len(leads) // buckets
     splitters = np.unique(np.sort(leads.astype(np.int64).view(np.uint64))[places]) if len(leads) else np.empty(0, np.uint64)
+    frequent, spread = frequent_leads(leads.astype(np.int64).view(np.uint64), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -234,8 +290,9 @@ def remove_repeats(
             ready = held[known]
             ready = merge(ready.assign(end=ready["start"] + ready["part"].str.len())[["doc", "start", "end"]])
             held = held[~known]
-            bucket = np.searchsorted(splitters, lead_of(held["part"], held["anchor"]), side="right")
-            blocks = [(b, pack(rows)) for b, rows in held.groupby(bucket)]
+            dealt, later = deal(held, splitters, frequent, spread, length)
+            blocks = [(b, pack(rows)) for b, rows in dealt]
+            ready = merge(pd.concat([ready, later]))
             if len(ready):
                 blocks.append((int(ready["doc"].iloc[0] % buckets), pack(ready.assign(anchor=0, part=None))))
             yield pa.RecordBatch.from_arrays(
@@ -245,10 +302,10 @@ def remove_repeats(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answer(blocks: list[bytes]) -> pa.RecordBatch:
             rows = pd.concat([pa.ipc.open_stream(b).read_pandas() for b in blocks], ignore_index=True)
-            ready = rows["part"].isna()
-            found = [rows.loc[ready, ["doc", "start", "end"]]]
-            if not ready.all():
-                found.append(repeated(rows[~ready], length))
+            ready, single = rows["part"].isna(), rows["anchor"] == SINGLE
+            found = [rows.loc[ready, ["doc", "start", "end"]], repeated_singles(rows[single])]
+            if not (ready | single).all():
+                found.append(repeated(rows[~ready & ~single], length))
             return pa.RecordBatch.from_pandas(pd.concat(found).astype("int64"), preserve_index=False)
 
         held, current = [], None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.simhash import beyond, bucket_links, fingerprint, near_duplicates
-from tessera.llm.suffix_dedup import remove_repeats
+from tessera.llm.suffix_dedup import deal, frequent_leads, lead_of, remove_repeats, suffixes
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SPACE = " \t\n\x0b\x0c\r"
@@ -92,6 +92,41 @@ def test_near_duplicates(spark, docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def _without_repeats(rows):
+    """Id, kept bytes, number of removed bytes and of their runs, by brute force."""
+    seen, want = set(), []
+    for i, text in rows:
+        text = (text or "").encode()
+        gone, own = bytearray(len(text)), [text[p : p + 50] for p in range(len(text) - 49)]
+        for p, string50 in enumerate(own):
+            if string50 in seen:
+                gone[p : p + 50] = b"\1" * 50
+        seen.update(own)
+        kept = bytes(c for c, g in zip(text, gone) if not g)
+        want.append((i, kept, sum(gone), len(bytes(gone).replace(b"\0", b" ").split())))
+    return want
+
+
+def test_frequent_leads_are_dealt_over_many_buckets(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(40)]
+    rows = []
+    for i in range(300):  # one phrase, and a run of dashes, among words that differ
+        own = [" ".join(rng.choices(words, k=5)) for _ in range(3)]
+        rows.append((i, f"{own[0]} in the middle of the {own[1]} {'-' * rng.randint(40, 90)} {own[2]}"))
+    held = suffixes([i for i, _ in rows], [t.encode() for _, t in rows], 50)
+    leads = lead_of(held["part"], held["anchor"])
+    frequent, spread = frequent_leads(leads, 600)
+    together = [held[leads == lead] for lead in frequent]
+    assert len(together) > 1
+    for own in together:
+        dealt, _ = deal(own, np.empty(0, np.uint64), frequent, spread, 50)
+        assert max(len(part) for _, part in dealt) < len(own) / 4
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), bucket_bytes=1000)
+    got = sorted((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found.collect())
+    assert got == _without_repeats(rows)
+
+
 def test_repeated_passages(spark, empty):
     random.seed(4)
     base = ["".join(random.choice("ab c") for _ in range(200)) for _ in range(3)]
@@ -101,14 +136,5 @@ def test_repeated_passages(spark, empty):
         rows.append((i, random.choice([text, text + "é" * 40, "a" * random.randint(0, 130), None])))
     got = {r.doc_id: r for r in remove_repeats(
         spark.createDataFrame(rows, "doc_id long, text string"), bucket_bytes=2000).collect()}
-    seen = set()
-    for i, text in rows:
-        text = (text or "").encode()
-        gone, own = bytearray(len(text)), [text[p : p + 50] for p in range(len(text) - 49)]
-        for p, string50 in enumerate(own):
-            if string50 in seen:
-                gone[p : p + 50] = b"\1" * 50
-        seen.update(own)
-        assert bytes(got[i].kept) == bytes(c for c, g in zip(text, gone) if not g)
-        assert (got[i].n_removed, got[i].n_spans) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
+    assert [(i, bytes(got[i].kept), got[i].n_removed, got[i].n_spans) for i, _ in rows] == _without_repeats(rows)
     assert remove_repeats(empty).count() == 0
