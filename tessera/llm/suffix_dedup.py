@@ -25,6 +25,7 @@ from tessera.llm.common import slices
 
 LEAD = 8
 LAST = (1 << 63) - 1
+RANGE = ["doc", "tag", "start", "end"]  # the tag is a hash of the text, as rows without an id share one ``doc``
 SINGLE = -1  # in place of an anchor: the row has one string, not a suffix
 
 
@@ -97,17 +98,17 @@ def sort_by_words(words: np.ndarray) -> np.ndarray:
 def repeated(held: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges of ``held`` whose strings also start in a document with a smaller id.
 
-    ``held`` has all suffixes in a range of leads: ``doc``, ``start``, ``anchor`` (its offset in
+    ``held`` has all suffixes in a range of leads: ``doc``, ``tag``, ``start``, ``anchor`` (its offset in
     ``part``) and ``part``, the bytes of the strings anchored there.
     """
     codes = pa.array(held["part"], pa.large_binary()).dictionary_encode()
     code, parts = codes.indices.to_numpy(), codes.dictionary.to_pylist()
-    docs, starts = held["doc"].to_numpy(), held["start"].to_numpy()
+    docs, tags, starts = (held[c].to_numpy() for c in ("doc", "tag", "start"))
     lowest = np.full(len(parts), LAST, np.int64)
     np.minimum.at(lowest, code, docs)
     sizes = np.array([len(p) for p in parts])
     copied = lowest[code] < docs
-    found = [(docs[copied], starts[copied], starts[copied] + sizes[code[copied]])]
+    found = [(docs[copied], tags[copied], starts[copied], starts[copied] + sizes[code[copied]])]
 
     # What is left are first holders of a part. Sort their suffixes by words of 8 bytes.
     rows = np.flatnonzero(~copied)
@@ -143,9 +144,8 @@ def repeated(held: pd.DataFrame, length: int) -> pd.DataFrame:
             lowest = np.full(code.max() + 1, LAST, np.int64)
             np.minimum.at(lowest, code, docs[row])
             hit = lowest[code] < docs[row]
-            found.append((docs[row][hit], at[hit], at[hit] + length))
-    doc, start, end = (np.concatenate(x) for x in zip(*found))
-    return merge(pd.DataFrame({"doc": doc, "start": start, "end": end}))
+            found.append((docs[row][hit], tags[row][hit], at[hit], at[hit] + length))
+    return merge(pd.DataFrame({name: np.concatenate(x) for name, x in zip(RANGE, zip(*found))}))
 
 
 def single_strings(held: pd.DataFrame, length: int) -> tuple[pd.DataFrame, np.ndarray, pd.DataFrame]:
@@ -157,13 +157,13 @@ def single_strings(held: pd.DataFrame, length: int) -> tuple[pd.DataFrame, np.nd
     start = held["start"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     strings = pa.array([p[k : k + length] for p, n in zip(parts, counts.tolist()) for k in range(n)], pa.large_binary())
     codes = strings.dictionary_encode()
-    code, docs = codes.indices.to_numpy(), held["doc"].to_numpy()[row]
+    code, docs, tags = codes.indices.to_numpy(), held["doc"].to_numpy()[row], held["tag"].to_numpy()[row]
     lowest = np.full(len(codes.dictionary), LAST, np.int64)
     np.minimum.at(lowest, code, docs)
     later = docs > lowest[code]
-    known = pd.DataFrame({"doc": docs, "start": start, "end": start + length})[later]
+    known = pd.DataFrame({"doc": docs, "tag": tags, "start": start, "end": start + length})[later]
     # A long run of one character is one range of one string.
-    first = merge(pd.DataFrame({"doc": code, "start": start, "end": start + length})[~later])
+    first = merge(pd.DataFrame({"doc": code, "tag": tags, "start": start, "end": start + length})[~later])
     code = first["doc"].to_numpy()
     hashes = window_hashes(b"".join(codes.dictionary.to_pylist()), length)[::length]
     return (first.assign(doc=lowest[code], anchor=SINGLE, part=codes.dictionary.take(pa.array(code)).to_pylist()),
@@ -172,24 +172,25 @@ def single_strings(held: pd.DataFrame, length: int) -> tuple[pd.DataFrame, np.nd
 
 def repeated_singles(held: pd.DataFrame) -> pd.DataFrame:
     """Ranges of single strings that a document with a smaller id holds too."""
-    return held.loc[held["doc"] > held.groupby("part")["doc"].transform("min"), ["doc", "start", "end"]]
+    return held.loc[held["doc"] > held.groupby("part")["doc"].transform("min"), RANGE]
 
 
 def merge(ranges: pd.DataFrame) -> pd.DataFrame:
     """Unite overlapping and touching ranges of each document."""
     if ranges.empty:
         return ranges
-    ranges = ranges.sort_values(["doc", "start"], ignore_index=True)
-    reach = ranges.groupby("doc")["end"].cummax()
-    new = (ranges["doc"] != ranges["doc"].shift()) | (ranges["start"] > reach.shift())
+    ranges = ranges.sort_values(["doc", "tag", "start"], ignore_index=True)
+    reach = ranges.groupby(["doc", "tag"])["end"].cummax()
+    own = ranges[["doc", "tag"]]
+    new = (own != own.shift()).any(axis=1) | (ranges["start"] > reach.shift())
     return ranges.assign(end=reach).groupby(new.cumsum()).agg(
-        doc=("doc", "first"), start=("start", "first"), end=("end", "last"))
+        doc=("doc", "first"), tag=("tag", "first"), start=("start", "first"), end=("end", "last"))
 
 
 def _leads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            held = suffixes([0], [text.encode("utf-8", "replace")], length)
+            held = suffixes([0], [0], [text.encode("utf-8", "replace")], length)
             lead = lead_of(held["part"], held["anchor"]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(lead)], ["lead"])
 
@@ -204,8 +205,8 @@ def pack(rows: pd.DataFrame) -> bytes:
 
 
 # ``part`` is NULL for ranges that are already known to repeat.
-_WIRE = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("anchor", pa.int32()),
-                   ("part", pa.binary())])
+_WIRE = pa.schema([("doc", pa.int64()), ("tag", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
+                   ("anchor", pa.int32()), ("part", pa.binary())])
 
 
 def lead_of(parts: pd.Series, anchor: pd.Series) -> np.ndarray:
@@ -213,14 +214,14 @@ def lead_of(parts: pd.Series, anchor: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(p[a : a + LEAD] for p, a in zip(parts, anchor)), ">u8").astype(np.uint64)
 
 
-def suffixes(docs: list[int], texts: list[bytes], length: int) -> pd.DataFrame:
+def suffixes(docs: list[int], tags: list[int], texts: list[bytes], length: int) -> pd.DataFrame:
     """The anchored suffixes of some documents."""
     found = [anchors(text, length) for text in texts]
     start, end, at = (np.concatenate(x) for x in zip(*found))
     parts = [text[a:b] for text, (first, last, _) in zip(texts, found)
              for a, b in zip(first.tolist(), (last + (length - 1)).tolist())]
-    doc = np.repeat(np.array(docs, np.int64), [len(first) for first, _, _ in found])
-    return pd.DataFrame({"doc": doc, "start": start, "end": 0, "anchor": at - start,
+    doc, tag = np.repeat(np.array([docs, tags], np.int64), [len(first) for first, _, _ in found], axis=1)
+    return pd.DataFrame({"doc": doc, "tag": tag, "start": start, "end": 0, "anchor": at - start,
                          "part": pd.Series(parts, dtype=object)})
 
 
@@ -240,7 +241,7 @@ def deal(
     lead = lead_of(held["part"], held["anchor"])
     hot = np.isin(lead, frequent)
     dealt = list(held[~hot].groupby(np.searchsorted(splitters, lead[~hot], side="right")))
-    held, known = held[hot], [pd.DataFrame({"doc": [], "start": [], "end": []}, dtype="int64")]
+    held, known = held[hot], [pd.DataFrame(columns=RANGE, dtype="int64")]
     for at in range(0, len(held), 20_000):
         singles, hashes, later = single_strings(held.iloc[at : at + 20_000], length)
         dealt += singles.groupby(len(splitters) + 1 + (hashes % np.uint64(spread)).astype(np.int64))
@@ -269,7 +270,7 @@ def remove_repeats(
     buckets there has its strings dealt one by one.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col), F.lit(LAST)).cast("long").alias("doc"),
-                        F.col(text_col).alias("text"))
+                        F.xxhash64(text_col).alias("tag"), F.col(text_col).alias("text"))
     count, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     drawn = texts.select(F.coalesce("text", F.lit("")).alias("text")).sample(min(1.0, sample_rows / max(1, count)), seed=1)
     leads = drawn.mapInArrow(lambda batches: _leads(batches, length), "lead long").toPandas()["lead"].to_numpy()
@@ -280,7 +281,7 @@ def remove_repeats(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            held = suffixes(batch.column("doc").to_pylist(),
+            held = suffixes(batch.column("doc").to_pylist(), batch.column("tag").to_pylist(),
                             [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()], length)
             if held.empty:
                 continue
@@ -288,7 +289,7 @@ def remove_repeats(
             lowest = held.groupby("part")["doc"].transform("min")
             known = held["doc"] > lowest
             ready = held[known]
-            ready = merge(ready.assign(end=ready["start"] + ready["part"].str.len())[["doc", "start", "end"]])
+            ready = merge(ready.assign(end=ready["start"] + ready["part"].str.len())[RANGE])
             held = held[~known]
             dealt, later = deal(held, splitters, frequent, spread, length)
             blocks = [(b, pack(rows)) for b, rows in dealt]
@@ -303,7 +304,7 @@ def remove_repeats(
         def answer(blocks: list[bytes]) -> pa.RecordBatch:
             rows = pd.concat([pa.ipc.open_stream(b).read_pandas() for b in blocks], ignore_index=True)
             ready, single = rows["part"].isna(), rows["anchor"] == SINGLE
-            found = [rows.loc[ready, ["doc", "start", "end"]], repeated_singles(rows[single])]
+            found = [rows.loc[ready, RANGE], repeated_singles(rows[single])]
             if not (ready | single).all():
                 found.append(repeated(rows[~ready & ~single], length))
             return pa.RecordBatch.from_pandas(pd.concat(found).astype("int64"), preserve_index=False)
@@ -320,10 +321,10 @@ def remove_repeats(
             yield answer(held)
 
     ranges = (
-        texts.select("doc", "text").mapInArrow(cut, "bucket int, block binary")
+        texts.select("doc", "tag", "text").mapInArrow(cut, "bucket int, block binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(compare, "doc long, start long, end long")
-        .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+        .mapInArrow(compare, "doc long, tag long, start long, end long")
+        .groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     )
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,4 +348,4 @@ def remove_repeats(
 
     schema = T.StructType([texts.schema["doc_id"], *(T.StructField(n, T.LongType()) for n in (
         "n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
-    return texts.join(ranges, "doc", "left").select("doc_id", "text", "ranges").mapInArrow(apply, schema)
+    return texts.join(ranges, ["doc", "tag"], "left").select("doc_id", "text", "ranges").mapInArrow(apply, schema)

@@ -107,6 +107,14 @@ def _without_repeats(rows):
     return want
 
 
+def test_repeated_passages_in_rows_without_id(spark):
+    rng = random.Random(8)
+    shared, one, two = ("".join(rng.choices(string.ascii_lowercase, k=80)) for _ in range(3))
+    rows = [(1, shared), (None, shared + one), (None, two + shared), (None, two)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(bytes(r.kept).decode() for r in found) == sorted([shared, one, two, two])
+
+
 def test_frequent_leads_are_dealt_over_many_buckets(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(40)]
@@ -114,7 +122,7 @@ def test_frequent_leads_are_dealt_over_many_buckets(spark):
     for i in range(300):  # one phrase, and a run of dashes, among words that differ
         own = [" ".join(rng.choices(words, k=5)) for _ in range(3)]
         rows.append((i, f"{own[0]} in the middle of the {own[1]} {'-' * rng.randint(40, 90)} {own[2]}"))
-    held = suffixes([i for i, _ in rows], [t.encode() for _, t in rows], 50)
+    held = suffixes([i for i, _ in rows], [0] * len(rows), [t.encode() for _, t in rows], 50)
     leads = lead_of(held["part"], held["anchor"])
     frequent, spread = frequent_leads(leads, 600)
     together = [held[leads == lead] for lead in frequent]
