@@ -43,6 +43,25 @@ def word_pattern(pieces: list[str]) -> re.Pattern:
     return re.compile(rf" *[{LATIN}]++(?![^ \n{marks}])| *[^ \n]+| +|\n")
 
 
+class Tail:
+    """Ids from a position to the end of a word. Tails share what they have in common, so a
+    longer one takes no more memory; they sort like tuples of their ids."""
+
+    __slots__ = ("first", "rest")
+
+    def __init__(self, first: int, rest: Tail | None):
+        self.first, self.rest = first, rest
+
+    def __lt__(self, other: Tail) -> bool:
+        while self is not other:
+            if self is None or other is None:
+                return self is None
+            if self.first != other.first:
+                return self.first < other.first
+            self, other = self.rest, other.rest
+        return False
+
+
 class Lattice:
     """Segments words with the pieces and scores of a SentencePiece model.
 
@@ -114,24 +133,31 @@ class Lattice:
                     second[end] = total
                 if found is None:
                     break
-        ids, at = (), len(word)
+        ids, at = [], len(word)
         while at:
             at, own = back[at]
-            ids = own + ids
-        return best, best[-1] - second[-1], ids
+            ids += reversed(own)
+        return best, best[-1] - second[-1], tuple(reversed(ids))
 
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, as score and ids, best first."""
         best, found = self.forward(word)[0], []
         # Entries: minus the score of the best full path, then ids from here to the end.
-        heap = [(-best[-1], (), len(word), 0.0)]
+        heap = [(-best[-1], None, len(word), 0.0)]
         while heap and len(found) < self.n:
-            cost, ids, at, done = heapq.heappop(heap)
+            cost, tail, at, done = heapq.heappop(heap)
             if at == 0:
-                found.append((-cost, ids))
+                ids = []
+                while tail is not None:
+                    ids.append(tail.first)
+                    tail = tail.rest
+                found.append((-cost, tuple(ids)))
                 continue
             for start, own, score in self.edges(word, at):
-                heapq.heappush(heap, (-(best[start] + score + done), own + ids, start, done + score))
+                longer = tail
+                for i in reversed(own):
+                    longer = Tail(i, longer)
+                heapq.heappush(heap, (-(best[start] + score + done), longer, start, done + score))
         return found
 
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:

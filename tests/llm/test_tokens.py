@@ -1,6 +1,9 @@
 """Token counts, packing and segmentation against the tokenizer libraries and brute force."""
 
 import os
+import random
+import string
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -78,6 +81,18 @@ def test_segmentations_are_the_best_ones(tokenizers_dir):
         assert lattice.decode([i for _, i in found]) == [text] * len(found)
 
 
+def test_memory_for_a_long_word_grows_with_its_length(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), "rb") as f:
+        lattice = Lattice(f.read(), 4)
+    word = "".join(random.Random(9).choices(string.ascii_letters + string.digits, k=5000))
+    tracemalloc.start()
+    found = lattice.search(word)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4 and peak < 20_000_000
+    assert found[0][1] == lattice.forward(word)[2]
+
+
 def test_segmentation_round_trip(docs, empty, tokenizers_dir):
     model = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
