@@ -2,8 +2,9 @@
 
 The two halves of the unit vectors are quantised separately, so ``centroids`` codes per
 half give ``centroids ** 2`` cells. A query walks the cells in order of the summed distance
-to both half centroids, kept in a heap, until they hold ``reach`` of all entries; the
-entries of those cells are ranked by their exact cosine. Equal vectors are one entry.
+to both half centroids, kept in a heap, until they hold ``reach`` of all entries, and
+enough for a full answer; the entries of those cells are ranked by their exact cosine. Equal
+vectors are one entry.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def nearest_vectors(
                 near = distances(unit[:, :half], codes[0]), distances(unit[:, half:], codes[1])
                 found = []
                 for query, u, a, b in zip(own["id"], unit, *near):
-                    visited = walk(a, b, sizes, reach * total)
+                    visited = walk(a, b, sizes, max(reach * total, k + 1))  # k and the query itself
                     for i in np.flatnonzero(visited.any(1)).tolist():
                         bits = np.packbits(visited[i]).tobytes()
                         found += [(i, part, query, u.tobytes(), bits) for part in range(parts[i])]

@@ -110,3 +110,12 @@ def test_nearest_vectors_reach_brute_force(spark):
         hits += len({r.vec_id for r in own} & set(best))
     assert hits >= 0.9 * 5 * 30
     assert nearest_vectors(table.where("false"), table).count() == 0
+
+
+def test_nearest_vectors_of_small_tables_are_complete(spark):
+    rng = np.random.default_rng(4)
+    for n in (2, 6, 12):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 8)))],
+                                      "vec_id long, embedding array<double>")
+        counts = nearest_vectors(table, table).groupBy("query_id").count().collect()
+        assert [r["count"] for r in counts] == [min(5, n - 1)] * n
