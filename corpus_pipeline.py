@@ -26,7 +26,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share; ``n_chars`` follows the text."""
+    """Drop the lines that ten or more documents share; ``n_chars`` follows the text.
+
+    A document with ten or more copies loses all its lines in every copy, so its text is gone
+    from the result. Remove exact copies first where such texts have to stay.
+    """
     cleaned = drop_shared_lines(docs).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
