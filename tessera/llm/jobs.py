@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.alignment import align_tokenizers
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.multi_index import nearest_vectors
@@ -112,3 +113,10 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up on every document, and how common
+    the linked ids are in the corpus."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
