@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.alignment import align_tokenizers
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.hard_negatives import hard_negatives
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.multi_index import nearest_vectors
 from tessera.llm.nbest import decode_ids, encode_nbest
@@ -120,3 +121,12 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     the linked ids are in the corpus."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector: rows of another label that score 80 to 100
+    per cent of one of its five best positives. The label of every seventh vector is moved to
+    the next class, so that classes overlap as they do with noisy labels."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"])
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
