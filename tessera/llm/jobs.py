@@ -24,6 +24,7 @@ from tessera.llm.quality import fit_quality
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.suffix_dedup import remove_repeats
 from tessera.llm.token_counts import token_counts
+from tessera.llm.toxicity import fit_toxicity
 from tessera.sources.tables import read_table
 
 
@@ -130,3 +131,14 @@ def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"])
     noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a classifier that learns from two thirds of the labelled
+    ones. ``held_out`` marks the third it never saw, on which its accuracy can be measured."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = fit_toxicity(docs.where(~held_out), labels)
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
