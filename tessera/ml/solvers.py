@@ -7,9 +7,7 @@ work, whatever the iteration count, and the descent runs on a ``(d+1)²`` matrix
 driver (Chu et al., 2006).
 
 Small dimensions use one ``sum`` column per matrix entry. Wider ones use Spark's dense
-covariance kernel; grouped wide statistics explode the non-zero entries of each row into
-``(i, j, xᵢxⱼ)`` products and sum them per group and ``(i, j)``, whose result is bounded by
-the dimension and not by the data.
+covariance kernel, with one pass per group where statistics are grouped.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 WIDE = 24
@@ -55,6 +53,27 @@ def _entries(x: Column, dim: int) -> list[Column]:
     return [x.getItem(i) for i in range(dim)] + [F.lit(1.0)]
 
 
+def gram_sums(x: Column, y: Column, dim: int) -> list[Column]:
+    """The aggregates that ``gram_of`` turns into ``GramStats``. All are counts or sums, so
+    partial results of separate rows can be added."""
+    e = _entries(x, dim)
+    sums = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
+    for i in range(dim + 1):
+        sums.append(F.sum(e[i] * y).alias(f"b{i}"))
+        sums += [F.sum(e[i] * e[j]).alias(f"a{i}_{j}") for j in range(i, dim + 1)]
+    return sums
+
+
+def gram_of(row: Row, dim: int) -> GramStats:
+    n = int(row["n"])
+    A = np.zeros((dim + 1, dim + 1))
+    b = np.array([row[f"b{i}"] or 0.0 for i in range(dim + 1)])
+    for i in range(dim + 1):
+        for j in range(i, dim + 1):
+            A[i, j] = A[j, i] = row[f"a{i}_{j}"] or 0.0
+    return GramStats(n, A / max(n, 1), b / max(n, 1), (row["yy"] or 0.0) / max(n, 1))
+
+
 def gram_by(
     df: DataFrame, features: str, label: str, dim: int, by: str | None = None
 ) -> dict[object, GramStats]:
@@ -67,28 +86,13 @@ def gram_by(
     y = F.col(label).cast("double")
     keys = [by] if by else []
     if dim <= WIDE:
-        e = _entries(x, dim)
-        cols = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
-        for i in range(dim + 1):
-            cols.append(F.sum(e[i] * y).alias(f"b{i}"))
-            for j in range(i, dim + 1):
-                cols.append(F.sum(e[i] * e[j]).alias(f"a{i}_{j}"))
-        rows = (data.groupBy(*keys).agg(*cols) if keys else data.agg(*cols)).collect()
-        out = {}
-        for r in rows:
-            n = int(r["n"])
-            A = np.zeros((dim + 1, dim + 1))
-            bvec = np.zeros(dim + 1)
-            for i in range(dim + 1):
-                bvec[i] = r[f"b{i}"] or 0.0
-                for j in range(i, dim + 1):
-                    A[i, j] = A[j, i] = r[f"a{i}_{j}"] or 0.0
-            k = r[by] if by else None
-            out[k] = GramStats(n, A / max(n, 1), bvec / max(n, 1), (r["yy"] or 0.0) / max(n, 1))
-        return out
+        sums = gram_sums(x, y, dim)
+        rows = (data.groupBy(*keys).agg(*sums) if keys else data.agg(*sums)).collect()
+        return {(r[by] if by else None): gram_of(r, dim) for r in rows}
     if by is None:
         return {None: _gram_dense(data, x, y, dim)}
-    return _gram_sparse(data, x, y, dim, by)
+    groups = [r[0] for r in data.select(by).distinct().collect()]
+    return {g: _gram_dense(data.where(F.col(by).eqNullSafe(F.lit(g))), x, y, dim) for g in groups}
 
 
 def _gram_dense(data: DataFrame, x: Column, y: Column, dim: int) -> GramStats:
@@ -123,41 +127,6 @@ def _gram_dense(data: DataFrame, x: Column, y: Column, dim: int) -> GramStats:
     return GramStats(n, A, b, float(zz[dim, dim]))
 
 
-def _gram_sparse(data: DataFrame, x: Column, y: Column, dim: int, by: str | None) -> dict:
-    keys = [by] if by else []
-    full = F.concat(x, F.array(F.lit(1.0)), F.array(y))
-    entries = F.filter(
-        F.transform(full, lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
-        lambda e: e["v"] != F.lit(0.0),
-    )
-    staged = data.select(*keys, entries.alias("_e"))
-    pairs = F.flatten(
-        F.transform(
-            F.col("_e"),
-            lambda a: F.transform(
-                F.filter(F.col("_e"), lambda c: c["i"] >= a["i"]),
-                lambda c: F.struct(a["i"].alias("i"), c["i"].alias("j"), (a["v"] * c["v"]).alias("p")),
-            ),
-        )
-    )
-    sums = (
-        staged.select(*keys, F.explode(pairs).alias("q"))
-        .groupBy(*keys, F.col("q.i").alias("i"), F.col("q.j").alias("j"))
-        .agg(F.sum("q.p").alias("s"))
-    )
-    counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if keys else data.agg(F.count(F.lit(1)).alias("n"))
-    ns = {(r[by] if by else None): int(r["n"]) for r in counts.collect()}
-    mats = {k: np.zeros((dim + 2, dim + 2)) for k in ns}
-    for r in sums.collect():
-        k = r[by] if by else None
-        mats[k][r["i"], r["j"]] = mats[k][r["j"], r["i"]] = r["s"]
-    out = {}
-    for k, n in ns.items():
-        m = mats[k] / max(n, 1)
-        out[k] = GramStats(n, m[: dim + 1, : dim + 1], m[: dim + 1, dim + 1], m[dim + 1, dim + 1])
-    return out
-
-
 def gram(df: DataFrame, features: str, label: str, dim: int) -> GramStats:
     stats = gram_by(df, features, label, dim)
     return stats.get(None, GramStats(0, np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1), 0.0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,9 @@ from pyspark.sql import types as T
 from tessera.operators import tags as tg
 from tessera.operators.moments import moments
 from tessera.operators.ordering import top_k, with_ordinal
+from tessera.operators.set_pairs import similar_sets
 from tessera.operators.sketches import approx_distinct, approx_top_items
+from tessera.operators.spelling import name_groups
 from tessera.sources.tables import read_table
 from tessera.sources.sinks import replace_table
 
@@ -175,3 +179,20 @@ def artist_catalogue_merge(spark: SparkSession, folder: str) -> DataFrame:
     merged = per_tag.groupBy("artist_lastfm", "alone").agg(
         F.min("best").alias("best"), F.sum("n").alias("n_entries"), F.array_sort(F.collect_list("tag")).alias("tags"), *highest)
     return merged.select("best.mbid", "artist_lastfm", "n_entries", "tags", "listeners_lastfm", "scrobbles_lastfm")
+
+
+def similar_artists(spark: SparkSession, folder: str, similarity: Fraction = Fraction(3, 5), least: int = 5) -> DataFrame:
+    """Pairs of artists whose tag sets largely agree, for recommendations and to spot artists
+    entered twice. Artists with fewer than ``least`` different tags say too little."""
+    tagged = _artists(spark, folder, "mbid", "tags_lastfm").select(
+        "mbid", F.array_distinct(tg.tag_array("tags_lastfm")).alias("tags"))
+    pairs = similar_sets(tagged, "mbid", "tags", similarity, least)
+    return pairs.select(F.col("id_a").alias("mbid_a"), F.col("id_b").alias("mbid_b"), "n_shared", "similarity")
+
+
+def artist_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every artist name with the usual spelling of its group, so that rankings can count
+    misspelt names as one artist."""
+    names = _artists(spark, folder, "artist_lastfm").where("artist_lastfm != ''").groupBy("artist_lastfm").agg(
+        F.count(F.lit(1)).alias("n_entries"))
+    return name_groups(names, "artist_lastfm", "n_entries")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import euclidean_distance
 from tessera.ml.lsh import HyperplaneLSH, HyperplaneLSHModel, draw_planes
+from tessera.operators.neighbours import nearest_rows
 from tessera.operators.ordering import top_k
 from tessera.operators.similarity import close_pairs, key_vector
 from tessera.session import run_path
@@ -159,6 +160,11 @@ def two_table_similarity_join(spark: SparkSession, folder: str, threshold: float
                                         other_id_col="vec_id")
 
 
+def vector_batch_search(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """The ``k`` nearest stored vectors of every query vector, found in two rounds."""
+    return nearest_rows(read_table(spark, folder, "query_vectors", ["query_id", "features"]), _vectors(spark, folder), k)
+
+
 def lsh_model_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Save the given model, load it, copy it, and hash with the copy."""
     base = path or run_path(spark, "vectors", _tag(folder), "round_trip")

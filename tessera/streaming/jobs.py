@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.ml.linreg import LinearRegressionGDModel
 from tessera.ml.lsh import HyperplaneLSHModel
+from tessera.ml.solvers import gram_of, gram_sums, least_squares
 from tessera.operators import tags as tg
 from tessera.operators.listings import price_of
 from tessera.operators.ordering import top_k
 from tessera.operators.tfidf import documents
-from tessera.streaming.sinks import BatchPartitionSink, latest, read_batches
+from tessera.streaming.sinks import BATCH, BatchPartitionSink, latest, read_batches
 
 
 def _update(agg: DataFrame, name: str, checkpoint: str, sink: str, trigger: dict | None) -> StreamingQuery:
@@ -147,6 +149,33 @@ def read_hotel_day_counts(spark: SparkSession, sink: str) -> DataFrame:
     return result if result is not None else spark.createDataFrame([], "hotel_id bigint, posted_date date, n_reviews bigint")
 
 
+# A linear model kept current: the stream holds sums of products of the labelled rows, and
+# the weights are solved from the newest sums whenever they are read.
+
+def start_linreg_fit(
+    rows: DataFrame, checkpoint: str, sink: str, trigger: dict | None = None, dim: int = 3
+) -> StreamingQuery:
+    labelled = rows.where(F.col("label").isNotNull())
+    sums = labelled.agg(*gram_sums(F.col("features"), F.col("label").cast("double"), dim))
+    return _update(sums, "linreg_fit", checkpoint, sink, trigger)
+
+
+def read_linreg_weights(spark: SparkSession, sink: str, dim: int = 3) -> DataFrame:
+    """Least-squares weights over all labelled rows so far: one row per feature, then the
+    intercept. No rows before the first label; weights that are not finite raise."""
+    schema = "position int, weight double"
+    batches = read_batches(spark, sink)
+    if batches is None:
+        return spark.createDataFrame([], schema)
+    stats = gram_of(latest(spark, sink, [], [c for c in batches.columns if c != BATCH]).first(), dim)
+    if stats.n == 0:
+        return spark.createDataFrame([], schema)
+    weights = least_squares(stats)
+    if not np.isfinite(weights).all():
+        raise ValueError("the weights are not finite")
+    return spark.createDataFrame([(i + 1, float(w)) for i, w in enumerate(weights)], schema)
+
+
 # Row-wise scoring into an append-only Parquet sink (exactly-once through its log).
 
 def start_linreg_scoring(

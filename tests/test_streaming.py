@@ -1,5 +1,6 @@
 """Streaming jobs over small files: restarts neither lose nor repeat rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,29 @@ def test_day_counts_with_bounded_lateness(spark, tmp_path):
     _drain(start, stream, ck, sink)
     got = sorted((r.hotel_id, str(r.posted_date), r.n_reviews) for r in S.read_hotel_day_counts(spark, sink).collect())
     assert got == [(7, "2025-10-01", 1), (7, "2026-03-01", 2)]
+
+
+def test_linear_model_stays_current_over_restarts(spark, tmp_path):
+    inbox, ck, sink = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    schema = "row_id long, features array<double>, label double"
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    rng = np.random.default_rng(1)
+    x = rng.random((120, 3))
+    y = x @ [2.0, -1.0, 0.5] + 3 + 0.1 * rng.normal(size=120)
+    rows = [(i, x[i].tolist(), None if i % 9 == 0 else float(y[i])) for i in range(120)]
+
+    def weights():
+        return [r.weight for r in S.read_linreg_weights(spark, sink).orderBy("position").collect()]
+
+    def expected(n):
+        known = [i for i in range(n) if i % 9]
+        return np.linalg.lstsq(np.column_stack([x[known], np.ones(len(known))]), y[known], rcond=None)[0]
+
+    assert weights() == []
+    for end in (50, 120):
+        part = spark.createDataFrame(rows[end - (50 if end == 50 else 70) : end], schema)
+        part.repartition(3).write.mode("append").parquet(inbox)
+        _drain(S.start_linreg_fit, stream, ck, sink)
+        assert weights() == pytest.approx(expected(end), rel=1e-9)
+    _drain(S.start_linreg_fit, stream, ck, sink)
+    assert weights() == pytest.approx(expected(120), rel=1e-9)
