@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_text, text_tokens
 from tessera.operators.ordering import top_k
+from tessera.session import freeze
 
 
 def documents(df: DataFrame, id_col: str, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,6 +57,26 @@ def document_frequency(docs: DataFrame) -> DataFrame:
     return occ.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
 
 
+def inverse_frequency(docs: DataFrame) -> DataFrame:
+    """``(token, df, idf)`` of every token."""
+    return document_frequency(docs).select(
+        "token", "df", F.log((corpus_size(docs) + F.lit(1.0)) / (F.col("df") + F.lit(1.0))).alias("idf"))
+
+
+def weighted_terms(docs: DataFrame, id_col: str, keep: Sequence[str] = (), frequent: int = 10_000) -> DataFrame:
+    """``(id, token, idf, weight)`` for all tokens, ``weight`` being raw count times idf.
+
+    The ``frequent`` most common tokens take their idf from a broadcast of that many rows,
+    so that none of them is a hot key of the join with the other tokens.
+    """
+    idf = freeze(inverse_frequency(docs))
+    common = F.broadcast(top_k(idf, [F.desc("df"), F.asc("token")], frequent).select("token", "idf"))
+    terms = term_frequency(docs, id_col, keep).join(common, "token", "left")
+    rare = terms.where("idf IS NULL").drop("idf").join(idf.select("token", "idf"), "token")
+    return terms.where("idf IS NOT NULL").unionByName(rare).select(
+        id_col, *keep, "token", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
+
+
 def vocabulary(docs: DataFrame, top_n: int = 100) -> DataFrame:
     """The ``top_n`` tokens by document frequency (ties by token) with
     ``idf = ln((N + 1) / (df + 1))`` and their 0-based vocabulary ``index``."""

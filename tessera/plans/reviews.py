@@ -19,8 +19,9 @@ from tessera.ml.solvers import gram, least_squares
 from tessera.operators import tfidf as TF
 from tessera.operators.moments import moments
 from tessera.operators.ordering import top_k
+from tessera.operators.search_index import search_index, write_index
 from tessera.operators.sketches import approx_top_items
-from tessera.session import freeze, work_path
+from tessera.session import freeze, run_path, work_path
 from tessera.sources.sinks import read_csv, write_csv
 from tessera.sources.tables import read_table
 
@@ -237,25 +238,16 @@ def review_search(
     """The ``k`` reviews most like each search phrase, by cosine of TF-IDF over all tokens.
 
     ``score`` is rounded to six places; reviews that score 0 are left out and ties go to the
-    smaller review id. Scores of all phrases come from one aggregate per review. The most
-    frequent tokens take their weights from a broadcast of bounded size, so that none of
-    them is a hot key of the join with the other tokens.
+    smaller review id. Scores of all phrases come from one aggregate per review.
     """
     docs = _docs(spark, folder)
-    n = docs.count()
-    weights = TF.document_frequency(docs).select("token", "df", F.log((n + 1.0) / (F.col("df") + 1.0)).alias("idf"))
     asked = spark.createDataFrame([(p,) for p in phrases], "phrase string").select(
         "phrase", F.explode(text_tokens("phrase")).alias("token"))
     wanted = asked.groupBy("phrase", "token").agg(F.count(F.lit(1)).alias("n"))
     vectors = {p: {} for p in phrases}
-    for r in weights.join(F.broadcast(wanted), "token").collect():  # no more rows than the phrases have words
+    for r in TF.inverse_frequency(docs).join(F.broadcast(wanted), "token").collect():  # at most a row per word
         vectors[r.phrase][r.token] = r.n * r.idf
-
-    frequent = freeze(top_k(weights, [F.desc("df"), F.asc("token")], 10_000).select("token", "idf"))
-    terms = TF.term_frequency(docs, ID).join(F.broadcast(frequent), "token", "left")
-    rare = terms.where("idf IS NULL").drop("idf").join(weights.select("token", "idf"), "token")
-    weighted = terms.where("idf IS NOT NULL").unionByName(rare).select(
-        ID, "token", (F.col("tf") * F.col("idf")).alias("weight"))
+    weighted = TF.weighted_terms(docs, ID)
 
     def dot(vector: dict[str, float]):
         factor = F.lit(0.0)
@@ -272,3 +264,17 @@ def review_search(
         "phrase", ID, F.round(F.col("dot") / (F.col("norm") * F.col("phrase_norm")), 6).alias("score")).where("score > 0")
     rank = F.row_number().over(Window.partitionBy("phrase").orderBy(F.desc("score"), F.asc(ID)))
     return rows.select("phrase", rank.alias("rank"), ID, "score").where(F.col("rank") <= k)
+
+
+def review_search_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Index all reviews by token for ``search_reviews``: one row per token and block of up to
+    128 reviews, with the largest weight in the block. The stored table also has each block's
+    review ids and weights."""
+    index = write_index(_docs(spark, folder), ID, path or run_path(spark, "reviews", "index"))
+    return index.select("token", "block", F.col("n_docs").alias("n_reviews"), F.col("first_id").alias("first_review_id"),
+                        F.col("last_id").alias("last_review_id"), "max_weight")
+
+
+def search_reviews(spark: SparkSession, path: str, phrases: tuple[str, ...] = PHRASES, k: int = 10) -> DataFrame:
+    """The rows of ``review_search``, answered from the index stored in ``path``."""
+    return search_index(spark.read.parquet(path), phrases, k).withColumnRenamed("id", ID)
