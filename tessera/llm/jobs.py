@@ -17,7 +17,7 @@ from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.hard_negatives import hard_negatives
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.multi_index import nearest_vectors
-from tessera.llm.nbest import decode_ids, encode_nbest
+from tessera.llm.nbest import encode_nbest
 from tessera.llm.packing import pack_documents
 from tessera.llm.pii import KINDS, fit_tagger, personal_data
 from tessera.llm.quality import fit_quality
@@ -38,7 +38,7 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     model = tokenizer_file("piece_bpe_32k.model")
     with_text = docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")).alias("doc_id"), "text")
-    decoded = decode_ids(encode_nbest(with_text, model), model)
+    decoded = encode_nbest(with_text, model, decode=True)
     same = F.xxhash64("text") == F.col("doc_id.hash")
     return decoded.select(
         "doc_id.doc_id", "rank", "score", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),

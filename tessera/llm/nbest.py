@@ -4,8 +4,8 @@ Every piece of a SentencePiece vocabulary is an edge of a lattice over the text,
 by its score. No piece runs across the start of a space-led word, so the lattice falls
 apart into words. A forward Viterbi pass gives the best score up to every position of a
 word; a backward A* search, for which these scores are exact estimates of what remains,
-then yields its segmentations best first. A Python worker solves each distinct word once
-and keeps it for its later tasks.
+then yields its segmentations best first. A task solves each distinct word once while its
+memory of words lasts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import heapq
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -43,25 +43,6 @@ def word_pattern(pieces: list[str]) -> re.Pattern:
     return re.compile(rf" *[{LATIN}]++(?![^ \n{marks}])| *[^ \n]+| +|\n")
 
 
-class Tail:
-    """Ids from a position to the end of a word. Tails share what they have in common, so a
-    longer one takes no more memory; they sort like tuples of their ids."""
-
-    __slots__ = ("first", "rest")
-
-    def __init__(self, first: int, rest: Tail | None):
-        self.first, self.rest = first, rest
-
-    def __lt__(self, other: Tail) -> bool:
-        while self is not other:
-            if self is None or other is None:
-                return self is None
-            if self.first != other.first:
-                return self.first < other.first
-            self, other = self.rest, other.rest
-        return False
-
-
 class Lattice:
     """Segments words with the pieces and scores of a SentencePiece model.
 
@@ -70,8 +51,8 @@ class Lattice:
     holds one, is spelled in bytes, so decoding always gives the text back.
     """
 
-    def __init__(self, model: bytes, n: int, remember: int = 400_000):
-        self.n, self._remember = n, remember
+    def __init__(self, model: bytes, n: int, remember_bytes: int = 32 << 20):
+        self.n, self._remember = n, remember_bytes
         reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         normal = [i for i in range(len(reader))
                   if not (reader.is_control(i) or reader.is_unknown(i) or reader.is_byte(i) or reader.is_unused(i))]
@@ -91,6 +72,7 @@ class Lattice:
     def _forget(self) -> None:
         """Start an empty memory: the place of each word in the columns of best scores and
         losses, and where its best ids end in the column of ids."""
+        self._held = 0
         self._known: dict[str, int] = {}
         self._searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
         self._scores, self._losses = array("d"), array("d")
@@ -142,22 +124,21 @@ class Lattice:
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, as score and ids, best first."""
         best, found = self.forward(word)[0], []
-        # Entries: minus the score of the best full path, then ids from here to the end.
-        heap = [(-best[-1], None, len(word), 0.0)]
+        # Entries: minus the score of the best full path; where it stands, so that equal
+        # scores are settled by going on to the start; and the edges taken from here to the end.
+        serial = count()
+        heap = [(-best[-1], len(word), next(serial), 0.0, None)]
         while heap and len(found) < self.n:
-            cost, tail, at, done = heapq.heappop(heap)
+            cost, at, _, done, taken = heapq.heappop(heap)
             if at == 0:
                 ids = []
-                while tail is not None:
-                    ids.append(tail.first)
-                    tail = tail.rest
+                while taken:
+                    own, taken = taken
+                    ids += own
                 found.append((-cost, tuple(ids)))
                 continue
             for start, own, score in self.edges(word, at):
-                longer = tail
-                for i in reversed(own):
-                    longer = Tail(i, longer)
-                heapq.heappush(heap, (-(best[start] + score + done), longer, start, done + score))
+                heapq.heappush(heap, (-(best[start] + score + done), start, next(serial), done + score, (own, taken)))
         return found
 
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
@@ -167,7 +148,7 @@ class Lattice:
         segmentation, as changing any one of them alone already beats the rest.
         """
         words = self._words.findall(" " + text)  # the vocabulary opens a text with a space
-        if len(self._known) > self._remember:
+        if self._held > self._remember:
             self._forget()
         for word in set(words).difference(self._known):
             best, loss, ids = self.forward(word)
@@ -176,6 +157,7 @@ class Lattice:
             self._losses.append(loss)
             self._ids.extend(ids)
             self._ends.append(len(self._ids))
+            self._held += 200 + len(word) + 4 * len(ids)  # a short word takes about 200 bytes
         places = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
         total = float(np.frombuffer(self._scores)[places].sum())
         open_words = self._cheapest(np.frombuffer(self._losses)[places])
@@ -205,7 +187,8 @@ class Lattice:
 
     def _choices(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         if word not in self._searched:
-            self._searched[word] = self.search(word)
+            self._searched[word] = found = self.search(word)
+            self._held += sum(200 + 8 * len(ids) for _, ids in found)
         return self._searched[word]
 
     def _cheapest(self, losses: np.ndarray) -> list[int]:
@@ -227,45 +210,40 @@ class Lattice:
         return [str(octets[a:b], "utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
 
 
-@lru_cache(maxsize=2)
-def _lattice(model: bytes, n: int) -> Lattice:
-    """One lattice per Python worker, so that tasks share the words already solved."""
-    return Lattice(model, n)
-
-
 def encode_nbest(
-    docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
 ) -> DataFrame:
     """The ``n`` best segmentations of every text under a SentencePiece model file.
 
     Returns one row per document and segmentation: ``doc_id``, ``rank`` (from 1), ``score``
-    (sum of piece scores) and ``ids``. Equal scores are ordered by the ids of the words
-    that differ. A text with fewer segmentations gives fewer rows; NULL reads as empty,
-    which is the opening space alone. Repeated rows are segmented once each.
+    (sum of piece scores) and ``ids``. With ``decode`` there is also ``text``, spelled by the
+    ids again. Equal scores come in the same order each time. A text with fewer segmentations
+    gives fewer rows; NULL reads as empty, which is the opening space alone. Repeated rows
+    are segmented once each. An empty table gives no rows.
     """
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(model.value, n)
+        lattice = Lattice(model.value, n)
         for batch in slices(batches, "text", 1 << 20):
             found = [lattice.encode(t or "") for t in batch.column("text").to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             flat = [s for f in found for s in f]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows)),
-                    pa.array([r for f in found for r in range(1, len(f) + 1)], pa.int32()),
-                    pa.array([s for s, _ in flat], pa.float64()),
-                    pa.array([ids for _, ids in flat], pa.list_(pa.int32())),
-                ],
-                ["doc_id", "rank", "score", "ids"],
-            )
+            columns = {
+                "doc_id": batch.column("doc_id").take(pa.array(rows)),
+                "rank": pa.array([r for f in found for r in range(1, len(f) + 1)], pa.int32()),
+                "score": pa.array([s for s, _ in flat], pa.float64()),
+                "ids": pa.array([ids for _, ids in flat], pa.list_(pa.int32())),
+            }
+            if decode:
+                columns["text"] = pa.array(lattice.decode([ids for _, ids in flat]), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = T.StructType([
         texts.schema["doc_id"], T.StructField("rank", T.IntegerType()), T.StructField("score", T.DoubleType()),
-        T.StructField("ids", T.ArrayType(T.IntegerType())),
+        T.StructField("ids", T.ArrayType(T.IntegerType())), *([T.StructField("text", T.StringType())] if decode else []),
     ])
     return texts.mapInArrow(encode, schema)
 
@@ -278,7 +256,7 @@ def decode_ids(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> Dat
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lattice = _lattice(model.value, 1)
+        lattice = Lattice(model.value, 1)
         for batch in batches:
             out = pd.Series(None, index=batch.index, dtype=object)
             held = batch.notna()

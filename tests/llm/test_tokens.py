@@ -3,6 +3,7 @@
 import os
 import random
 import string
+import time
 import tracemalloc
 from collections import defaultdict
 
@@ -98,4 +99,16 @@ def test_segmentation_round_trip(docs, empty, tokenizers_dir):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     rows = decode_ids(encode_nbest(docs, model, n=2), model).collect()
     assert {r.doc_id for r in rows} == set(texts) and all(r.text == texts[r.doc_id] for r in rows)
+    at_once = encode_nbest(docs, model, n=2, decode=True).collect()
+    assert sorted((r.doc_id, r["rank"], r.text) for r in at_once) == sorted((r.doc_id, r["rank"], r.text) for r in rows)
     assert encode_nbest(empty, model).count() == 0
+
+
+def test_long_run_of_one_character_takes_seconds(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), "rb") as f:
+        lattice = Lattice(f.read(), 4)
+    start = time.process_time()
+    found = lattice.encode("a" * 100_000)
+    assert time.process_time() - start < 20
+    assert len({ids.tobytes() for _, ids in found}) == 4
+    assert lattice.decode([found[3][1]]) == ["a" * 100_000]
