@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -28,6 +28,7 @@ from tessera.llm.common import slices
 
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_CODES = 0x110000  # number of Unicode code points
 
 
 def word_pattern(pieces: list[str]) -> re.Pattern:
@@ -51,7 +52,7 @@ class Lattice:
     holds one, is spelled in bytes, so decoding always gives the text back.
     """
 
-    def __init__(self, model: bytes, n: int, remember_bytes: int = 32 << 20):
+    def __init__(self, model: bytes, n: int, remember_bytes: int = 96 << 20):
         self.n, self._remember = n, remember_bytes
         reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         normal = [i for i in range(len(reader))
@@ -67,6 +68,13 @@ class Lattice:
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10.0
         self._words = word_pattern(list(self.pieces))
+        # The same beginnings as numbered states, for many words at a time: from a state and
+        # a character to the next state, and the piece that ends there.
+        state = {"": 0} | {p: i + 1 for i, p in enumerate(self._prefixes)}
+        steps = sorted((state[p[:-1]] * _CODES + ord(p[-1]), i) for p, i in state.items() if p)
+        self._steps, self._next = np.array(steps, np.int64).T.copy()
+        ends = [(ids[0], score) if ids else (-1, 0.0) for ids, score in self._prefixes.values()]
+        self._piece, self._score = (np.array(x) for x in zip((-1, 0.0), *ends))
         self._forget()
 
     def _forget(self) -> None:
@@ -121,6 +129,68 @@ class Lattice:
             ids += reversed(own)
         return best, best[-1] - second[-1], tuple(reversed(ids))
 
+    def _walk(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece in some words: where it starts, its length and its state. ``left`` is
+        the number of characters from each one to the end of its word."""
+        at, state, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        for length in range(1, self.longest + 1):
+            key = state * _CODES + codes[at + length - 1]
+            place = np.minimum(np.searchsorted(self._steps, key), len(self._steps) - 1)
+            known = self._steps[place] == key
+            at, state = at[known], self._next[place[known]]
+            whole = self._piece[state] >= 0
+            found.append((at[whole], np.full(whole.sum(), length), state[whole]))
+            more = left[at] > length
+            at, state = at[more], state[more]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def forward_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Solve many words at once: the places of those solved, their best scores and losses
+        of the second choice, how many ids the best path of each has, and all these ids.
+
+        The forward pass goes through all words in step, one position at a time. Words with
+        characters outside the vocabulary are left out.
+        """
+        sizes = np.array([len(w) for w in words])
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+        ends = sizes.cumsum()
+        within = np.arange(len(codes)) - np.repeat(ends - sizes, sizes)
+        start, length, state = self._walk(codes, np.repeat(sizes, sizes) - within)
+        # Each word has a node before every character and one at its end.
+        node = start + np.repeat(np.arange(len(words)), sizes)[start]
+        target, offset = node + length, within[start] + length
+        order = np.lexsort((node, target, offset))
+        node, target, state = node[order], target[order], state[order]
+        score, cuts = self._score[state], np.searchsorted(offset[order], np.arange(1, sizes.max() + 2))
+        first = ends - sizes + np.arange(len(words))
+        best, second = np.full((2, len(codes) + len(words)), -np.inf)
+        best[first], back = 0.0, np.full(len(best), -1)
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            total, edge = best[node[a:b]] + score[a:b], np.arange(a, b)
+            groups = np.flatnonzero(np.diff(target[a:b], prepend=-1))
+            top = np.maximum.reduceat(total, groups)
+            is_top = total == np.repeat(top, np.diff(groups, append=b - a))
+            chosen = np.minimum.reduceat(np.where(is_top, edge, b), groups)
+            total[chosen - a] = second[node[chosen]] + score[chosen]
+            here = target[a:b][groups]
+            best[here], second[here], back[here] = top, np.maximum.reduceat(total, groups), chosen
+        last = first + sizes
+        solved = np.flatnonzero(best[last] > -np.inf)
+        at, owner, taken = last[solved], solved, []
+        while len(at):
+            edge = back[at]
+            taken.append((owner, self._piece[state[edge]]))
+            at = node[edge]
+            on = at != first[owner]
+            at, owner = at[on], owner[on]
+        owner, ids = (np.concatenate(x[::-1]) for x in zip(*taken)) if taken else (solved, solved)
+        order = np.argsort(owner, kind="stable")
+        counts = np.bincount(owner, minlength=len(words))[solved]
+        last = last[solved]
+        return solved, best[last], best[last] - second[last], counts, ids[order]
+
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, as score and ids, best first."""
         best, found = self.forward(word)[0], []
@@ -141,23 +211,41 @@ class Lattice:
                 heapq.heappush(heap, (-(best[start] + score + done), start, next(serial), done + score, (own, taken)))
         return found
 
+    def encode_all(self, texts: list[str]) -> list[list[tuple[float, np.ndarray]]]:
+        """``encode`` for some texts, solving the words of all of them together."""
+        if self._held > self._remember:
+            self._forget()
+        # The vocabulary opens a text with a space.
+        cut = [self._words.findall(" " + text) for text in texts]
+        new = set().union(*cut).difference(self._known)
+        short = sorted(w for w in new if len(w) <= 64)
+        for start in range(0, len(short), 20_000):
+            own = short[start : start + 20_000]
+            solved, *columns = self.forward_all(own)
+            self._learn([own[i] for i in solved.tolist()], *columns)
+        for word in new.difference(self._known):
+            best, loss, ids = self.forward(word)
+            self._learn([word], *map(np.array, ([best[-1]], [loss], [len(ids)], ids)))
+        return [self._segment(words) for words in cut]
+
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
-        """The ``n`` best segmentations of a whole text, best first.
+        """The ``n`` best segmentations of a whole text, best first."""
+        return self.encode_all([text])[0]
+
+    def _learn(self, words: list[str], scores: np.ndarray, losses: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        self._known.update(zip(words, range(len(self._scores), len(self._scores) + len(words))))
+        self._scores.frombytes(scores.astype(np.float64).tobytes())
+        self._losses.frombytes(losses.astype(np.float64).tobytes())
+        self._ends.frombytes((self._ends[-1] + counts.cumsum()).astype(np.int64).tobytes())
+        self._ids.frombytes(ids.astype(np.int32).tobytes())
+        self._held += 200 * len(words) + sum(map(len, words)) + 4 * len(ids)  # a short word takes about 200 bytes
+
+    def _segment(self, words: list[str]) -> list[tuple[float, np.ndarray]]:
+        """The ``n`` best segmentations of a text of known words.
 
         Only the ``n - 1`` words whose second choice costs least can differ from their best
         segmentation, as changing any one of them alone already beats the rest.
         """
-        words = self._words.findall(" " + text)  # the vocabulary opens a text with a space
-        if self._held > self._remember:
-            self._forget()
-        for word in set(words).difference(self._known):
-            best, loss, ids = self.forward(word)
-            self._known[word] = len(self._scores)
-            self._scores.append(best[-1])
-            self._losses.append(loss)
-            self._ids.extend(ids)
-            self._ends.append(len(self._ids))
-            self._held += 200 + len(word) + 4 * len(ids)  # a short word takes about 200 bytes
         places = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
         total = float(np.frombuffer(self._scores)[places].sum())
         open_words = self._cheapest(np.frombuffer(self._losses)[places])
@@ -227,7 +315,7 @@ def encode_nbest(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(model.value, n)
         for batch in slices(batches, "text", 1 << 20):
-            found = [lattice.encode(t or "") for t in batch.column("text").to_pylist()]
+            found = lattice.encode_all([t or "" for t in batch.column("text").to_pylist()])
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             flat = [s for f in found for s in f]
             columns = {

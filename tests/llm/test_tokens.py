@@ -104,6 +104,23 @@ def test_segmentation_round_trip(docs, empty, tokenizers_dir):
     assert encode_nbest(empty, model).count() == 0
 
 
+def test_words_solved_together_and_alone_agree(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), "rb") as f:
+        lattice = Lattice(f.read(), 3)
+    rng = random.Random(11)
+    words = sorted({" " + "".join(rng.choices("abcdeinrst'-.éß漢\t", k=rng.randint(1, 12))) for _ in range(3000)})
+    solved, scores, losses, counts, ids = lattice.forward_all(words)
+    parts = np.split(ids, counts.cumsum()[:-1])
+    together = {words[i]: (*row, part.tolist()) for i, *row, part in zip(solved, scores, losses, parts)}
+    assert len(together) > 1000
+    for word in words:
+        best, loss, ids = lattice.forward(word)
+        if word in together:
+            assert together[word] == (best[-1], loss, list(ids))
+        else:
+            assert set(ids) & set(lattice.bytes)
+
+
 def test_long_run_of_one_character_takes_seconds(tokenizers_dir):
     with open(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), "rb") as f:
         lattice = Lattice(f.read(), 4)
