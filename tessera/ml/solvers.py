@@ -12,6 +12,7 @@ covariance kernel, with one pass per group where statistics are grouped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -141,6 +142,27 @@ def least_squares(stats: GramStats) -> np.ndarray:
     return theta
 
 
+def ridge_errors(folds: Sequence[GramStats], strengths: Sequence[float]) -> list[float]:
+    """Cross-validated mean squared error of ridge regression for each strength.
+
+    Each fold is scored by weights fitted on the others, which minimise the mean squared error
+    plus strength times the sum of squared weights, the intercept left out. One
+    eigendecomposition per fold serves all strengths. Folds weigh equally.
+    """
+    errors = np.zeros(len(strengths))
+    for i, held in enumerate(folds):
+        rest = sum((f for j, f in enumerate(folds) if j != i), GramStats(0, np.zeros_like(held.A), np.zeros_like(held.b), 0.0))
+        d = rest.dim
+        mean = rest.A[:d, d]
+        values, vectors = np.linalg.eigh(rest.A[:d, :d] - np.outer(mean, mean))
+        towards = vectors.T @ (rest.b[:d] - mean * rest.b[d])
+        for k, strength in enumerate(strengths):
+            w = vectors @ (towards / (np.maximum(values, 0.0) + strength))
+            theta = np.append(w, rest.b[d] - mean @ w)
+            errors[k] += theta @ held.A @ theta - 2 * held.b @ theta + held.yy
+    return (errors / len(folds)).tolist()
+
+
 @dataclass
 class DescentResult:
     theta: np.ndarray

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,19 @@ def approx_quantiles(
     return agg.select(
         F.posexplode(probs_col).alias("i", "q"), F.col("v")
     ).select(F.col("q"), F.element_at(F.col("v"), F.col("i") + 1).cast(value_type).alias("price"))
+
+
+def distinct_sketches(df: DataFrame, by: str, col: str, size: int = 14) -> DataFrame:
+    """One mergeable distinct-count sketch per value of ``by``, as ``sketch``. With ``size`` 14
+    a sketch has at most 16 KB and an estimate is off by about 0.8 per cent."""
+    return df.groupBy(by).agg(F.hll_sketch_agg(col, size).alias("sketch"))
+
+
+def running_distinct(sketches: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add the distinct count of each row's sketch united with those of all rows before it.
+
+    All sketches pass one window in order, so their number must be small: countries or
+    categories, not users.
+    """
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sketches.withColumn(name, F.hll_sketch_estimate(F.hll_union_agg("sketch").over(before)))

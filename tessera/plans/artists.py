@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,8 +12,9 @@ from tessera.operators import tags as tg
 from tessera.operators.moments import moments
 from tessera.operators.ordering import top_k, with_ordinal
 from tessera.operators.set_pairs import similar_sets
-from tessera.operators.sketches import approx_distinct, approx_top_items
+from tessera.operators.sketches import approx_distinct, approx_top_items, distinct_sketches, running_distinct
 from tessera.operators.spelling import name_groups
+from tessera.session import run_path
 from tessera.sources.tables import read_table
 from tessera.sources.sinks import replace_table
 
@@ -196,3 +197,30 @@ def artist_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     names = _artists(spark, folder, "artist_lastfm").where("artist_lastfm != ''").groupBy("artist_lastfm").agg(
         F.count(F.lit(1)).alias("n_entries"))
     return name_groups(names, "artist_lastfm", "n_entries")
+
+
+def store_tag_sketches(spark: SparkSession, folder: str, path: str) -> None:
+    """Store one summary per country: its listeners and a sketch of its artists' tags."""
+    country = F.coalesce("country_lastfm", F.lit("")).alias("country_lastfm")
+    artists = _artists(spark, folder, "country_lastfm", "tags_lastfm", "listeners_lastfm")
+    listeners = artists.groupBy(country).agg(F.coalesce(F.sum("listeners_lastfm"), F.lit(0)).alias("listeners"))
+    tags = tg.explode_tags(artists.withColumn("country_lastfm", country), "tags_lastfm", keep=["country_lastfm"])
+    sketches = distinct_sketches(tags, "country_lastfm", "tag")
+    listeners.join(sketches, "country_lastfm", "left").write.parquet(path)
+
+
+def tags_of_countries(spark: SparkSession, path: str, countries: list[str]) -> int:
+    """About how many different tags some countries have together, from stored summaries."""
+    stored = spark.read.parquet(path).where(F.col("country_lastfm").isin(countries))
+    return stored.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).alias("n")).first().n
+
+
+def tag_coverage_by_country(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """How many different tags the countries with the most listeners cover together."""
+    out = path or run_path(spark, "artists", "tag_sketches")
+    store_tag_sketches(spark, folder, out)
+    order = [F.desc("listeners"), F.asc("country_lastfm")]
+    ranked = running_distinct(spark.read.parquet(out), order, "covered").withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select("rank", "country_lastfm", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("own_tags"),
+                         F.coalesce("covered", F.lit(0)).alias("covered_tags"))

@@ -15,8 +15,9 @@ from tessera.functions.strings import unsigned_int
 from tessera.functions.text import text_tokens
 from tessera.functions.vectors import euclidean_distance
 from tessera.ml.linreg import LinearRegressionGDModel
-from tessera.ml.solvers import gram, least_squares
+from tessera.ml.solvers import gram, gram_by, least_squares, ridge_errors
 from tessera.operators import tfidf as TF
+from tessera.operators.frequent import exact_top_items
 from tessera.operators.moments import moments
 from tessera.operators.ordering import top_k
 from tessera.operators.search_index import search_index, write_index
@@ -188,6 +189,16 @@ def review_near_duplicates(
     return near.where(F.col("distance") < threshold)
 
 
+def _rating_rows(spark: SparkSession, folder: str, top_n: int) -> tuple[DataFrame, int]:
+    """Stored rows with a valid star rating and their TF-IDF vector ``vec``, and its length."""
+    docs = _docs(spark, folder, keep=("rating",))
+    vocab = TF.stored_vocabulary(docs, top_n)
+    stars = unsigned_int("rating")
+    rated = docs.where(stars.between(1, 5)).withColumn("rating", stars.cast("double"))
+    vectors = TF.tfidf_arrays(rated, vocab, ID, decimals=None, fill=0.0, keep_empty=True, keep=("rating",))
+    return freeze(vectors.withColumnRenamed("weights", "vec")), len(TF.vocabulary_rows(vocab))
+
+
 def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:
     """Least-squares fit of star rating on TF-IDF features; fitted value per training row.
 
@@ -196,13 +207,7 @@ def review_rating_model(spark: SparkSession, folder: str, top_n: int = TOP_N) ->
     driver for the minimum-norm solution, so collinear tokens still give the unique
     least-squares fitted values.
     """
-    docs = _docs(spark, folder, keep=("rating",))
-    vocab = TF.stored_vocabulary(docs, top_n)
-    dim = len(TF.vocabulary_rows(vocab))
-    stars = unsigned_int("rating")
-    rated = docs.where(stars.between(1, 5)).withColumn("rating", stars.cast("double"))
-    vectors = TF.tfidf_arrays(rated, vocab, ID, decimals=None, fill=0.0, keep_empty=True, keep=("rating",))
-    data = freeze(vectors.withColumnRenamed("weights", "vec"))
+    data, dim = _rating_rows(spark, folder, top_n)
     stats = gram(data, "vec", "rating", dim)
     if stats.n == 0:
         return spark.createDataFrame([], f"{ID} bigint, rating double, prediction double")
@@ -278,3 +283,35 @@ def review_search_index(spark: SparkSession, folder: str, path: str | None = Non
 def search_reviews(spark: SparkSession, path: str, phrases: tuple[str, ...] = PHRASES, k: int = 10) -> DataFrame:
     """The rows of ``review_search``, answered from the index stored in ``path``."""
     return search_index(spark.read.parquet(path), phrases, k).withColumnRenamed("id", ID)
+
+
+def review_top_phrases(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` three-word phrases that occur in the most reviews, counted exactly."""
+    # Stored, as the phrases would otherwise split the whole text anew for every word.
+    tokens = freeze(_docs(spark, folder).select("tokens"))
+    # The first word of a phrase is any but the last two.
+    firsts = F.slice(F.sequence(F.lit(1), F.size("tokens") + 1), F.lit(1), F.greatest(F.size("tokens") - 2, F.lit(0)))
+    phrases = F.transform(firsts, lambda i: F.array_join(F.slice("tokens", i, 3), " "))
+    top = exact_top_items(tokens.select(F.array_distinct(phrases).alias("phrases")), "phrases", k, item="phrase", count="df")
+    rank = F.row_number().over(Window.orderBy(F.desc("df"), F.asc("phrase")))  # k rows
+    return top.select(rank.alias("rank"), "phrase", "df")
+
+
+STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
+
+
+def rating_ridge_cv(
+    spark: SparkSession, folder: str, strengths: tuple[float, ...] = STRENGTHS, folds: int = 5, top_n: int = TOP_N
+) -> DataFrame:
+    """Cross-validated error of the rating model for several ridge strengths; the lowest is
+    chosen. Folds go by review id. The reviews are read once per fold for sums of products,
+    from which every strength is fitted and scored."""
+    data, dim = _rating_rows(spark, folder, top_n)
+    data = data.withColumn("fold", F.pmod(ID, F.lit(folds)))
+    stats = list(gram_by(data, "vec", "rating", dim, "fold").values()) if dim else []
+    schema = "strength double, cv_mse double, chosen boolean"
+    if len(stats) < 2:
+        return spark.createDataFrame([], schema)
+    errors = ridge_errors(stats, strengths)
+    best = min(zip(errors, strengths))[1]
+    return spark.createDataFrame([(s, e, s == best) for s, e in zip(strengths, errors)], schema)
