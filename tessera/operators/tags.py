@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.strings import col_of
 from tessera.operators.ordering import top_k
+from tessera.session import freeze
+
+FREQUENT = 10_000  # tags whose maxima are broadcast
 
 
 def tag_array(c: str | Column, sep: str = ";") -> Column:
@@ -105,14 +108,19 @@ def leaders(
     """Rows holding their tag's highest non-NULL score; ties are all kept.
 
     ``small_tags`` says the tag set is bounded (for example the top ten), so the
-    per-tag maxima are broadcast; otherwise they are joined by a shuffle on
-    ``(tag, score)``, which spreads a hot tag over its distinct scores.
+    per-tag maxima are broadcast; otherwise they are joined by a shuffle on ``(tag, score)``.
+    Before that, rows below the maximum of one of the ``FREQUENT`` most common tags are left
+    out, so that the many equal low scores of such a tag don't meet in one task.
     """
     scored = pairs.where(F.col(score_col).isNotNull())
-    maxima = scored.groupBy(tag_col).agg(F.max(score_col).alias(score_col))
     if small_tags:
-        maxima = F.broadcast(maxima)
-    return scored.join(maxima, [tag_col, score_col], "inner")
+        maxima = scored.groupBy(tag_col).agg(F.max(score_col).alias(score_col))
+        return scored.join(F.broadcast(maxima), [tag_col, score_col], "inner")
+    maxima = freeze(scored.groupBy(tag_col).agg(F.max(score_col).alias(score_col), F.count(F.lit(1)).alias("_n")))
+    common = top_k(maxima, [F.desc("_n"), F.asc(tag_col)], FREQUENT).select(tag_col, F.col(score_col).alias("_top"))
+    near = scored.join(F.broadcast(common), tag_col, "left").where(
+        F.col("_top").isNull() | (F.col(score_col) == F.col("_top"))).drop("_top")
+    return near.join(maxima.drop("_n"), [tag_col, score_col], "inner")
 
 
 def tag_leaders(

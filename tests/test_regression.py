@@ -13,6 +13,7 @@ from tessera.ml.linreg import LinearRegressionGD, LinearRegressionGDModel
 from tessera.ml.solvers import gradient_descent, gram, iterate_descent, least_squares
 from tessera.plans import reference_sql
 from tessera.plans import regression as G
+from tessera.sources.tables import read_table
 
 from .oracle import assert_same_rows
 
@@ -156,12 +157,56 @@ def test_holdout_split_counts(spark, sf001):
     assert train.obs_id.max() < split[split.split == "test"].obs_id.min()
 
 
-def test_regression_report_line(spark, sf001, tmp_path):
+def _descended(x, y, lr, tol=1e-7):
+    """Plain gradient descent, one step at a time."""
+    x = np.column_stack([x, np.ones(len(x))])
+    a, b, theta = 2 * lr * x.T @ x / len(x), 2 * lr * x.T @ y / len(x), np.zeros(x.shape[1])
+    while True:
+        step = b - a @ theta
+        theta = theta + step
+        if step @ step <= tol * tol:
+            return theta
+
+
+def _observed(spark, folder):
+    rows = G.complete_observations(read_table(spark, folder, "observations")).toPandas().sort_values("obs_id")
+    return rows, rows[["x1", "x2"]].to_numpy(), rows["y"].to_numpy()
+
+
+def _mse(theta, x, y):
+    return np.mean((x @ theta[:-1] + theta[-1] - y) ** 2)
+
+
+def test_regression_report_equals_plain_descent(spark, sf001, tmp_path):
     out = str(tmp_path / "report")
-    r = G.regression_report(spark, sf001, output=out).first()
-    line = spark.read.text(out).first().value
-    assert line == f"CV MSE: {r.cv_mse}, validation set MSE: {r.holdout_mse}" or line.startswith("CV MSE: ")
-    assert 0 < r.cv_mse < 10 and 0 < r.holdout_mse < 10
+    r = G.regression_report(spark, sf001, output=out, cv_lr=1e-5).first()
+    assert spark.read.text(out).first().value == f"CV MSE: {r.cv_mse}, validation set MSE: {r.holdout_mse}"
+    rows, x, y = _observed(spark, sf001)
+    cut = int(0.7 * len(y))
+    assert r.holdout_mse == pytest.approx(_mse(_descended(x[:cut], y[:cut], 1e-5), x[cut:], y[cut:]), rel=1e-6)
+    folds = V.assign_folds(spark.createDataFrame(rows[["obs_id"]]), "obs_id", 2).toPandas().set_index("obs_id")["fold"]
+    first = (folds[rows["obs_id"]] == folds.min()).to_numpy()
+    errors = [_mse(_descended(x[~held], y[~held], 1e-5), x[held], y[held]) for held in (first, ~first)]
+    assert r.cv_mse == pytest.approx(np.mean(errors), rel=1e-6)
+
+
+def test_observation_weights_equal_plain_descent(spark, sf001):
+    found = {r.term: r.weight for r in G.observation_gd_weights(spark, sf001).collect()}
+    _, x, y = _observed(spark, sf001)
+    assert [found[t] for t in ("x1", "x2", "intercept")] == pytest.approx(_descended(x, y, 1e-5), rel=1e-6)
+
+
+def test_saved_models_score_like_least_squares(spark, sf001):
+    rows = {r.row_id: r for r in read_table(spark, sf001, "training_rows").collect()}
+    known = [r for r in rows.values() if r.label is not None]
+    x = np.array([[*r.features, 1.0] for r in known])
+    theta = np.linalg.lstsq(x, np.array([r.label for r in known]), rcond=None)[0]
+    for job in (G.linreg_train_score_save, G.linreg_model_round_trip):
+        found = job(spark, sf001).collect()
+        assert len(found) == len(rows)
+        for r in found:
+            expected = np.dot([*rows[r.row_id].features, 1.0], theta)
+            assert abs(r.prediction - expected) <= 0.005 * max(1.0, abs(expected))
 
 
 def test_sql_function_equals_transform(spark, sf001):

@@ -166,3 +166,14 @@ def test_query_vectors_meet_their_close_vectors(spark, request, which):
     assert len(got) == len(rows) and got.keys() <= want.keys() and len(got) >= 0.9 * len(want)
     assert all(abs(d - want[p]) < 1e-9 for p, d in got.items())
     assert {p for p, d in want.items() if d == 0} <= got.keys()
+
+
+def test_fitted_planes_have_signs_and_depend_on_the_seed(spark, sf0001):
+    def planes(**options):
+        return [(r.plane_id, list(r.normal)) for r in V.lsh_fit_planes(spark, sf0001, **options).orderBy("plane_id").collect()]
+
+    found = planes()
+    assert [i for i, _ in found] == [0, 1, 2, 3]
+    assert all(len(n) == 16 and set(n) == {-1.0, 1.0} for _, n in found)
+    assert len({tuple(n) for _, n in found}) == 4
+    assert found == planes() != planes(seed=7)
