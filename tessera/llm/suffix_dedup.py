@@ -255,7 +255,7 @@ def remove_repeats(
     text_col: str = "text",
     length: int = 50,
     sample_rows: int = 1000,
-    bucket_bytes: int = 3 << 20,
+    bucket_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a
     document with a smaller id, judged on the texts as they came.
