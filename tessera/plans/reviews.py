@@ -19,7 +19,6 @@ from tessera.ml.solvers import gram, gram_by, least_squares, ridge_errors
 from tessera.operators import tfidf as TF
 from tessera.operators.frequent import exact_top_items
 from tessera.operators.moments import moments
-from tessera.operators.ordering import top_k
 from tessera.operators.search_index import search_index, write_index
 from tessera.operators.sketches import approx_top_items
 from tessera.session import freeze, run_path, work_path
