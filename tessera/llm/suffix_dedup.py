@@ -1,18 +1,21 @@
 """Removal of passages that an earlier document already holds, by sorted suffixes.
 
-Of every ``length``-byte string, the suffix that counts starts at its anchor: the 8 bytes
+Of every ``length``-byte string, the suffix that counts starts at its anchor: the 16 bytes
 in it with the smallest hash. Equal strings have equal anchors, so only about one suffix
-in twenty needs sorting, each with the bytes of all strings anchored there. Sampled
-splitters range-partition the suffixes by their leading bytes, which keeps equal leads
-together; each part is sorted locally, key word by key word, and neighbours are compared.
-Only suffixes that agree with a neighbour far enough are cut into their strings. Suffixes
-with a very frequent lead would be too many for one part: they are cut into their strings
-at once, which are dealt by a hash of all their bytes.
+in twenty needs sorting.
+
+First the suffixes are range-partitioned by their leading bytes and their document, under
+sampled splitters. Each bucket is sorted key word by key word and neighbours are compared;
+a lead at the edge of a bucket may go on in the next one, so it stays open. Most leads occur
+in one document only and are settled here. Around the others, the strings themselves are
+then compared byte by byte. A lead with very many suffixes would be too much for one task:
+its strings are dealt one by one, by a hash of all their bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,22 +24,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import slices
+from tessera.llm.common import slices, stage
 
-LEAD = 8
+WORD, LEAD = 8, 16
 LAST = (1 << 63) - 1
 RANGE = ["doc", "tag", "start", "end"]  # the tag is a hash of the text, as rows without an id share one ``doc``
 SINGLE = -1  # in place of an anchor: the row has one string, not a suffix
 
 
-def leads_at(text: bytes) -> np.ndarray:
+def words_at(text: bytes) -> np.ndarray:
     """The 8 bytes from every position on, as one number."""
     octets = np.frombuffer(text, np.uint8)
-    leads = np.zeros(max(0, len(text) - LEAD + 1), np.uint64)
-    for k in range(LEAD):
-        leads <<= np.uint64(8)
-        leads |= octets[k : k + len(leads)]
-    return leads
+    words = np.zeros(max(0, len(text) - WORD + 1), np.uint64)
+    for k in range(WORD):
+        words <<= np.uint64(8)
+        words |= octets[k : k + len(words)]
+    return words
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:
@@ -48,7 +51,7 @@ def mix(numbers: np.ndarray) -> np.ndarray:
 def window_hashes(text: bytes, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from every position on. Each pass joins two windows,
     which overlap in the last one."""
-    hashes, reach = leads_at(text), LEAD
+    hashes, reach = words_at(text), WORD
     while reach < length:
         step = min(reach, length - reach)
         hashes = mix(hashes[:-step]) * np.uint64(3) + hashes[step:]
@@ -56,12 +59,19 @@ def window_hashes(text: bytes, length: int) -> np.ndarray:
     return hashes
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: first start, end of starts, anchor."""
+def marks_of(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """A hash of leads given as two words."""
+    return mix(mix(high) * np.uint64(3) + low)
+
+
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of string starts with one anchor: first start, end of starts, anchor, and the
+    two words of its lead."""
     count = len(text) - length + 1
     if count < 1:
-        return (np.empty(0, np.int64),) * 3
-    mixed = mix(leads_at(text))
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+    words = words_at(text)
+    mixed = marks_of(words[:-WORD], words[WORD:])
     # The leftmost smallest hash of a doubling range, then of the exact width.
     width, reach, at = length - LEAD + 1, 1, np.arange(len(mixed))
     while reach < width:
@@ -70,7 +80,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         at = np.where(mixed[right] < mixed[left], right, left)
         reach += step
     first = np.flatnonzero(np.concatenate([[True], at[1:count] != at[: count - 1]]))
-    return first, np.append(first[1:], count), at[first]
+    at = at[first]
+    return first, np.append(first[1:], count), at, words[at], words[at + WORD]
 
 
 def sort_by_words(words: np.ndarray) -> np.ndarray:
@@ -187,12 +198,66 @@ def merge(ranges: pd.DataFrame) -> pd.DataFrame:
         doc=("doc", "first"), tag=("tag", "first"), start=("start", "first"), end=("end", "last"))
 
 
-def _leads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def leading_words(owners: list[int], texts: list[bytes], length: int) -> np.ndarray:
+    """One column for each anchored suffix: the two words of its lead, and its document."""
+    found = [anchors(text, length)[3:] for text in texts]
+    high, low = (np.concatenate(x) for x in zip(*found))
+    return np.stack([high, low, np.repeat(np.array(owners, np.int64), [len(x) for x, _ in found]).view(np.uint64)])
+
+
+def split_sorted(rows: np.ndarray, splitters: list[tuple[int, ...]]) -> Iterator[tuple[int, np.ndarray]]:
+    """Sort columns by their words and cut them at the splitters: bucket and columns."""
+    rows = rows[:, sort_by_words(rows)]
+    places = range(rows.shape[1])
+    cuts = [bisect_left(places, s, key=lambda i: tuple(rows[:, i].tolist())) for s in splitters]
+    for bucket, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(places)])):
+        if b > a:
+            yield bucket, rows[:, a:b]
+
+
+def shared_leads(rows: np.ndarray) -> pd.DataFrame:
+    """Documents and hashed leads of a bucket, for each lead that two documents hold or that
+    may go on in a neighbouring bucket."""
+    rows = rows[:, sort_by_words(rows)]
+    new = np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(0))
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(new)) - 1
+    shared = rows[2, starts] != rows[2, ends]
+    shared[[0, -1]] = True
+    high, low, owner = rows[:, shared[np.cumsum(new) - 1]]
+    return pd.DataFrame({"owner": owner.view(np.int64), "mark": marks_of(high, low).view(np.int64)}).drop_duplicates()
+
+
+def squeeze(rows: np.ndarray) -> bytes:
+    """Compress words byte plane by byte plane: sorted and small numbers then take little room."""
+    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(-1, WORD).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(block: bytes, count: int) -> np.ndarray:
+    planes = pa.decompress(block, 3 * WORD * count, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(WORD, -1).T).view(np.uint64).reshape(3, count)
+
+
+def each_bucket(batches: Iterator[pa.RecordBatch], answer: Callable[[list], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Call ``answer`` with all blocks of a bucket; batches come sorted by bucket."""
+    held, current = [], None
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            held = suffixes([0], [0], [text.encode("utf-8", "replace")], length)
-            lead = lead_of(held["part"], held["anchor"]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(lead)], ["lead"])
+        for bucket, count, block in zip(*(batch.column(c) for c in ("bucket", "count", "block"))):
+            if bucket != current and held:
+                yield answer(held)
+                held = []
+            current = bucket
+            held.append((block.as_py(), count.as_py()))
+    if held:
+        yield answer(held)
+
+
+def _blocks(found: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    bucket, count, block = zip(*found)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket, pa.int32()), pa.array(count, pa.int32()), pa.array(block, pa.binary())],
+        ["bucket", "count", "block"])
 
 
 def pack(rows: pd.DataFrame) -> bytes:
@@ -209,53 +274,94 @@ _WIRE = pa.schema([("doc", pa.int64()), ("tag", pa.int64()), ("start", pa.int64(
                    ("anchor", pa.int32()), ("part", pa.binary())])
 
 
-def lead_of(parts: pd.Series, anchor: pd.Series) -> np.ndarray:
-    """The bytes at the anchor as numbers that sort like them."""
-    return np.frombuffer(b"".join(p[a : a + LEAD] for p, a in zip(parts, anchor)), ">u8").astype(np.uint64)
-
-
-def suffixes(docs: list[int], tags: list[int], texts: list[bytes], length: int) -> pd.DataFrame:
-    """The anchored suffixes of some documents."""
-    found = [anchors(text, length) for text in texts]
-    start, end, at = (np.concatenate(x) for x in zip(*found))
-    parts = [text[a:b] for text, (first, last, _) in zip(texts, found)
-             for a, b in zip(first.tolist(), (last + (length - 1)).tolist())]
-    doc, tag = np.repeat(np.array([docs, tags], np.int64), [len(first) for first, _, _ in found], axis=1)
-    return pd.DataFrame({"doc": doc, "tag": tag, "start": start, "end": 0, "anchor": at - start,
-                         "part": pd.Series(parts, dtype=object)})
-
-
-def frequent_leads(leads: np.ndarray, buckets: int) -> tuple[np.ndarray, int]:
-    """Sampled leads that would fill more than four buckets, and how many buckets their
-    single strings need, about twenty for each suffix."""
-    values, counts = np.unique(leads, return_counts=True)
-    often = counts * buckets > 4 * len(leads)
-    return values[often], max(1, -(-20 * int(counts[often].sum()) * buckets // max(1, len(leads))))
+def suffixes(docs: list[int], tags: list[int], texts: list[bytes], marks: list[np.ndarray], length: int) -> pd.DataFrame:
+    """The anchored suffixes of some documents whose hashed lead is among their ``marks``."""
+    columns = []
+    for doc, tag, text, wanted in zip(docs, tags, texts, marks):
+        first, end, at, high, low = anchors(text, length)
+        own = marks_of(high, low).view(np.int64)
+        keep = np.isin(own, wanted)
+        first, end = first[keep], end[keep]
+        parts = [text[a:b] for a, b in zip(first.tolist(), (end + (length - 1)).tolist())]
+        columns.append((np.full(len(first), doc), np.full(len(first), tag), first, at[keep] - first, own[keep], parts))
+    doc, tag, start, anchor, mark, parts = zip(*columns)
+    return pd.DataFrame({
+        "doc": np.concatenate(doc), "tag": np.concatenate(tag), "start": np.concatenate(start), "end": 0,
+        "anchor": np.concatenate(anchor), "mark": np.concatenate(mark),
+        "part": pd.Series([p for own in parts for p in own], dtype=object)})
 
 
 def deal(
-    held: pd.DataFrame, splitters: np.ndarray, frequent: np.ndarray, spread: int, length: int
+    held: pd.DataFrame, buckets: int, frequent: np.ndarray, spread: int, length: int
 ) -> tuple[list[tuple[int, pd.DataFrame]], pd.DataFrame]:
     """Suffixes by bucket, those with frequent leads as single strings in ``spread`` buckets
     of their own, and ranges found to repeat on the way."""
-    lead = lead_of(held["part"], held["anchor"])
-    hot = np.isin(lead, frequent)
-    dealt = list(held[~hot].groupby(np.searchsorted(splitters, lead[~hot], side="right")))
+    hot = held["mark"].isin(frequent)
+    rest = held[~hot]
+    dealt = list(rest.groupby(rest["mark"] % buckets))
     held, known = held[hot], [pd.DataFrame(columns=RANGE, dtype="int64")]
     for at in range(0, len(held), 20_000):
         singles, hashes, later = single_strings(held.iloc[at : at + 20_000], length)
-        dealt += singles.groupby(len(splitters) + 1 + (hashes % np.uint64(spread)).astype(np.int64))
+        dealt += singles.groupby(buckets + (hashes % np.uint64(spread)).astype(np.int64))
         known.append(merge(later))
     return dealt, pd.concat(known)
 
 
+def _encoded(texts: pa.Array) -> list[bytes]:
+    return [(t or "").encode("utf-8", "replace") for t in texts.to_pylist()]
+
+
+def find_shared_leads(texts: DataFrame, length: int, sample_rows: int, bucket_bytes: int, held_suffixes: int) -> DataFrame:
+    """``owner`` and ``mark`` (hashed lead) of all suffixes whose lead another document may hold."""
+    count, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            rows = leading_words(batch.column("owner").to_pylist(), _encoded(batch.column("text")), length)
+            # A hash of lead and document chooses, so that long texts do not fill the sample.
+            rows = rows[:, mix(marks_of(rows[0], rows[1]) ^ rows[2]) % np.uint64(16) == 0]
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in rows], ["high", "low", "owner"])
+
+    buckets = max(1, -(-size // bucket_bytes))
+    drawn = texts.select("owner", "text").sample(min(1.0, max(sample_rows, 20 * buckets) / max(1, count)), seed=1)
+    sample = drawn.mapInArrow(draw, "high long, low long, owner long").toPandas().to_numpy(np.int64).T
+    sample = np.ascontiguousarray(sample).view(np.uint64)
+    sample = sample[:, sort_by_words(sample)]
+    places = np.unique(np.arange(1, buckets) * sample.shape[1] // buckets) if sample.size else []
+    splitters = [tuple(sample[:, i].tolist()) for i in places]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def blocks() -> pa.RecordBatch:
+            return _blocks([(b, rows.shape[1], squeeze(rows)) for b, rows in split_sorted(np.hstack(held), splitters)])
+
+        held, total = [], 0
+        for batch in slices(batches, "text"):
+            held.append(leading_words(batch.column("owner").to_pylist(), _encoded(batch.column("text")), length))
+            total += held[-1].shape[1]
+            if total > held_suffixes:
+                yield blocks()
+                held, total = [], 0
+        if total:
+            yield blocks()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return each_bucket(batches, lambda blocks: pa.RecordBatch.from_pandas(
+            shared_leads(np.hstack([unsqueeze(*b) for b in blocks])), preserve_index=False))
+
+    return (texts.select("owner", "text").mapInArrow(cut, "bucket int, count int, block binary")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(compare, "owner long, mark long"))
+
+
 def remove_repeats(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     length: int = 50,
     sample_rows: int = 1000,
-    bucket_bytes: int = 2 << 20,
+    bucket_bytes: int = 16 << 20,
+    bucket_suffixes: int = 50_000,
+    held_suffixes: int = 1_000_000,
 ) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a
     document with a smaller id, judged on the texts as they came.
@@ -263,68 +369,73 @@ def remove_repeats(
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     of removed bytes) and ``kept``, the remaining bytes. Texts are UTF-8 bytes, so a cut may
     split a character. NULL reads as empty; ids are integers, and a row without one counts
-    as the last. Identical rows give identical results; one id must not have two texts.
+    as the last. Identical rows give identical results, and an empty table gives no rows.
 
-    The splitters come from about ``sample_rows`` documents. A bucket has the suffixes of
-    about ``bucket_bytes`` of text and is compared in one task. A lead that would fill four
-    buckets there has its strings dealt one by one.
+    The splitters come from about ``sample_rows`` documents, or 20 for each bucket if that is
+    more. A bucket of the first comparison has the leads of about ``bucket_bytes`` of text, one
+    of the second about ``bucket_suffixes`` suffixes; a lead with more than that many has its
+    strings dealt one by one. A task holds about ``held_suffixes`` leads before it sends them on.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col), F.lit(LAST)).cast("long").alias("doc"),
-                        F.xxhash64(text_col).alias("tag"), F.col(text_col).alias("text"))
-    count, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    drawn = texts.select(F.coalesce("text", F.lit("")).alias("text")).sample(min(1.0, sample_rows / max(1, count)), seed=1)
-    leads = drawn.mapInArrow(lambda batches: _leads(batches, length), "lead long").toPandas()["lead"].to_numpy()
-    buckets = max(1, -(-size // bucket_bytes))
-    places = np.arange(1, buckets) * len(leads) // buckets
-    splitters = np.unique(np.sort(leads.astype(np.int64).view(np.uint64))[places]) if len(leads) else np.empty(0, np.uint64)
-    frequent, spread = frequent_leads(leads.astype(np.int64).view(np.uint64), buckets)
+    if length < LEAD:
+        raise ValueError(f"length must be at least {LEAD}")
+    last = F.coalesce(F.col(id_col), F.lit(LAST)).cast("long") == LAST
+    tag = F.xxhash64(text_col)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.when(last, tag).otherwise(F.col(id_col).cast("long")).alias("owner"),
+                        tag.alias("tag"), F.col(text_col).alias("text"))
+    leads = stage(find_shared_leads(texts, length, sample_rows, bucket_bytes, held_suffixes), "shared_leads")
+    buckets = max(1, -(-leads.count() // bucket_suffixes))
+    # Fewer than one lead for each bucket can be that frequent.
+    often = leads.groupBy("mark").count().where(F.col("count") > bucket_suffixes).toPandas()
+    frequent, spread = often["mark"].to_numpy(np.int64), max(1, -(-20 * int(often["count"].sum()) // bucket_suffixes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            held = suffixes(batch.column("doc").to_pylist(), batch.column("tag").to_pylist(),
-                            [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()], length)
-            if held.empty:
-                continue
-            # Of equal parts in one batch, the first holder alone has to travel.
-            lowest = held.groupby("part")["doc"].transform("min")
-            known = held["doc"] > lowest
-            ready = held[known]
+        def blocks() -> pa.RecordBatch:
+            rows = pd.concat(held, ignore_index=True)
+            # Of equal parts, the first holder alone has to travel.
+            lowest = rows.groupby("part")["doc"].transform("min")
+            known = rows["doc"] > lowest
+            ready = rows[known]
             ready = merge(ready.assign(end=ready["start"] + ready["part"].str.len())[RANGE])
-            held = held[~known]
-            dealt, later = deal(held, splitters, frequent, spread, length)
-            blocks = [(b, pack(rows)) for b, rows in dealt]
+            dealt, later = deal(rows[~known], buckets, frequent, spread, length)
+            found = [(b, len(own), pack(own)) for b, own in dealt]
             ready = merge(pd.concat([ready, later]))
             if len(ready):
-                blocks.append((int(ready["doc"].iloc[0] % buckets), pack(ready.assign(anchor=0, part=None))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in blocks], pa.int32()), pa.array([x for _, x in blocks], pa.binary())],
-                ["bucket", "block"])
+                found.append((int(ready["doc"].iloc[0] % buckets), len(ready), pack(ready.assign(anchor=0, part=None))))
+            return _blocks(found)
+
+        held, total = [], 0
+        for batch in slices(batches, "text"):
+            marks = batch.column("marks")
+            held.append(suffixes(batch.column("doc").to_pylist(), batch.column("tag").to_pylist(), _encoded(batch.column("text")),
+                                 [m.values.to_numpy() for m in marks], length))
+            total += len(held[-1])
+            if total > held_suffixes // 5:
+                yield blocks()
+                held, total = [], 0
+        if total:
+            yield blocks()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def answer(blocks: list[bytes]) -> pa.RecordBatch:
-            rows = pd.concat([pa.ipc.open_stream(b).read_pandas() for b in blocks], ignore_index=True)
+        def answer(blocks: list[tuple[bytes, int]]) -> pa.RecordBatch:
+            rows = pd.concat([pa.ipc.open_stream(b).read_pandas() for b, _ in blocks], ignore_index=True)
             ready, single = rows["part"].isna(), rows["anchor"] == SINGLE
             found = [rows.loc[ready, RANGE], repeated_singles(rows[single])]
             if not (ready | single).all():
                 found.append(repeated(rows[~ready & ~single], length))
             return pa.RecordBatch.from_pandas(pd.concat(found).astype("int64"), preserve_index=False)
 
-        held, current = [], None
-        for batch in batches:
-            for bucket, block in zip(batch.column("bucket").to_pylist(), batch.column("block")):
-                if bucket != current and held:
-                    yield answer(held)
-                    held = []
-                current = bucket
-                held.append(block.as_py())
-        if held:
-            yield answer(held)
+        return each_bucket(batches, answer)
 
+    # Both joins read the texts from this one shuffle.
+    placed = texts.repartition("owner")
     ranges = (
-        texts.select("doc", "tag", "text").mapInArrow(cut, "bucket int, block binary")
+        placed.join(leads.groupBy("owner").agg(F.collect_list("mark").alias("marks")), "owner")
+        .select(F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("doc"), "tag", "text", "marks")
+        .mapInArrow(cut, "bucket int, count int, block binary")
         .repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(compare, "doc long, tag long, start long, end long")
-        .groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+        .groupBy(F.when(F.col("doc") == LAST, F.col("tag")).otherwise(F.col("doc")).alias("owner"))
+        .agg(F.collect_list(F.struct("tag", "start", "end")).alias("ranges"))
     )
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -348,4 +459,5 @@ def remove_repeats(
 
     schema = T.StructType([texts.schema["doc_id"], *(T.StructField(n, T.LongType()) for n in (
         "n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
-    return texts.join(ranges, ["doc", "tag"], "left").select("doc_id", "text", "ranges").mapInArrow(apply, schema)
+    own = F.filter("ranges", lambda r: r["tag"] == F.col("tag")).alias("ranges")  # an id may have two texts
+    return placed.join(ranges, "owner", "left").select("doc_id", "text", own).mapInArrow(apply, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.simhash import beyond, bucket_links, fingerprint, near_duplicates
-from tessera.llm.suffix_dedup import deal, frequent_leads, lead_of, remove_repeats, suffixes
+from tessera.llm.suffix_dedup import anchors, deal, marks_of, remove_repeats, shared_leads, split_sorted, squeeze, suffixes, unsqueeze
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SPACE = " \t\n\x0b\x0c\r"
@@ -122,15 +122,17 @@ def test_frequent_leads_are_dealt_over_many_buckets(spark):
     for i in range(300):  # one phrase, and a run of dashes, among words that differ
         own = [" ".join(rng.choices(words, k=5)) for _ in range(3)]
         rows.append((i, f"{own[0]} in the middle of the {own[1]} {'-' * rng.randint(40, 90)} {own[2]}"))
-    held = suffixes([i for i, _ in rows], [0] * len(rows), [t.encode() for _, t in rows], 50)
-    leads = lead_of(held["part"], held["anchor"])
-    frequent, spread = frequent_leads(leads, 600)
-    together = [held[leads == lead] for lead in frequent]
-    assert len(together) > 1
-    for own in together:
-        dealt, _ = deal(own, np.empty(0, np.uint64), frequent, spread, 50)
+    texts = [t.encode() for _, t in rows]
+    marks = [marks_of(*anchors(t, 50)[3:]).view(np.int64) for t in texts]
+    held = suffixes([i for i, _ in rows], [0] * len(rows), texts, marks, 50)
+    counts = held["mark"].value_counts()
+    frequent = counts[counts > 100].index.to_numpy()
+    assert len(frequent) > 1
+    for mark in frequent:
+        own = held[held["mark"] == mark]
+        dealt, _ = deal(own, 1, frequent, 200, 50)
         assert max(len(part) for _, part in dealt) < len(own) / 4
-    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), bucket_bytes=1000)
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), bucket_bytes=1000, bucket_suffixes=100)
     got = sorted((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found.collect())
     assert got == _without_repeats(rows)
 
@@ -143,6 +145,24 @@ def test_repeated_passages(spark, empty):
         text = "".join(random.choice(base)[(a := random.randint(0, 150)) :][: random.randint(0, 120)] for _ in range(3))
         rows.append((i, random.choice([text, text + "é" * 40, "a" * random.randint(0, 130), None])))
     got = {r.doc_id: r for r in remove_repeats(
-        spark.createDataFrame(rows, "doc_id long, text string"), bucket_bytes=2000).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string"), bucket_bytes=2000, bucket_suffixes=50, held_suffixes=100).collect()}
     assert [(i, bytes(got[i].kept), got[i].n_removed, got[i].n_spans) for i, _ in rows] == _without_repeats(rows)
     assert remove_repeats(empty).count() == 0
+
+
+def test_leads_are_found_across_bucket_boundaries():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 6, (3, 400), dtype=np.uint64)
+    rows[2] = rng.integers(0, 40, 400)
+    rows = np.hstack([rows, [[9] * 50, [9] * 50, range(50)]]).astype(np.uint64)  # one lead in 50 documents
+    splitters = sorted(tuple(rows[:, i].tolist()) for i in range(0, 450, 30))
+    parts = dict(split_sorted(rows, splitters))
+    assert sum(p.shape[1] for p in parts.values()) == 450 and len(parts) > 10
+    found = [shared_leads(unsqueeze(squeeze(p), p.shape[1])) for p in parts.values()]
+    got = {(o, m) for f in found for o, m in f[["owner", "mark"]].itertuples(index=False)}
+    owners = defaultdict(set)
+    for high, low, owner in rows.T.tolist():
+        owners[high, low].add(owner)
+    for (high, low), own in owners.items():
+        mark = int(marks_of(np.array([high], np.uint64), np.array([low], np.uint64)).view(np.int64)[0])
+        assert len(own) < 2 or all((o, mark) in got for o in own)
