@@ -378,10 +378,10 @@ def remove_repeats(
     """
     if length < LEAD:
         raise ValueError(f"length must be at least {LEAD}")
-    last = F.coalesce(F.col(id_col), F.lit(LAST)).cast("long") == LAST
-    tag = F.xxhash64(text_col)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.when(last, tag).otherwise(F.col(id_col).cast("long")).alias("owner"),
-                        tag.alias("tag"), F.col(text_col).alias("text"))
+    doc, tag = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), F.xxhash64(text_col)
+    # Never NULL: a filter for it in one join only would keep the joins from sharing a shuffle.
+    owner = F.when(doc == LAST, tag).otherwise(doc).alias("owner")
+    texts = docs.select(F.col(id_col).alias("doc_id"), owner, tag.alias("tag"), F.col(text_col).alias("text"))
     leads = stage(find_shared_leads(texts, length, sample_rows, bucket_bytes, held_suffixes), "shared_leads")
     buckets = max(1, -(-leads.count() // bucket_suffixes))
     # Fewer than one lead for each bucket can be that frequent.
