@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -167,18 +169,27 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
                 kind, sure = KINDS[own[a] // 2], float(leads[r, a:b].mean())
                 if is_valid(kind, texts[i][w + a : w + b]):
                     found[i].append((sure, Span(w + a, w + b, kind, False)))
-    return [_reconcile(spans) for spans in found]
+    return [reconcile(spans) for spans in found]
 
 
-def _reconcile(scored: list[tuple[float, Span]]) -> list[Span]:
-    """The best spans first, each only if it touches none taken before."""
+def reconcile(scored: list[tuple[float, Span]]) -> list[Span]:
+    """The best spans first, each only if it touches none taken before; by start."""
     kept: list[Span] = []
     for _, span in sorted(scored, key=lambda x: (-x[0], x[1])):
-        if all(span.end <= k.start or k.end <= span.start for k in kept):
-            kept.append(span)
+        # Spans taken so far are apart, so only the neighbours can touch this one.
+        at = bisect_left(kept, span)
+        if (at == 0 or kept[at - 1].end <= span.start) and (at == len(kept) or span.end <= kept[at].start):
+            kept.insert(at, span)
     return kept
 
 
+def apart(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The spans that overlap none of ``taken``, which is sorted by start."""
+    starts = [t.start for t in taken]
+    reach = [0, *accumulate((t.end for t in taken), max)]
+    return [s for s in spans if reach[bisect_left(starts, s.end)] <= s.start]
+
+
 def find_spans(texts: list[str], tagger: CharTagger | None) -> list[list[Span]]:
     """Pattern spans of every text, and tagged ones that touch none of them, by start."""
     exact = [pattern_spans(t) for t in texts]
@@ -186,8 +197,7 @@ def find_spans(texts: list[str], tagger: CharTagger | None) -> list[list[Span]]:
         return exact
     merged = []
     for own, more in zip(exact, tagged_spans(texts, tagger)):
-        new = [m for m in more if all(m.end <= s.start or s.end <= m.start for s in own)]
-        merged.append(sorted(own + new, key=lambda s: (s.start, KINDS.index(s.kind))))
+        merged.append(sorted(own + apart(more, own), key=lambda s: (s.start, KINDS.index(s.kind))))
     return merged
 
 

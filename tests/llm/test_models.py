@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tessera.llm.multi_index import nearest_vectors
 from tessera.llm.pii import (
+    KINDS,
+    Span,
+    apart,
     find_spans,
     fit_tagger,
     mask_personal_data,
     pattern_spans,
     personal_data,
+    reconcile,
     train_tagger,
     training_passages,
 )
@@ -119,3 +123,26 @@ def test_nearest_vectors_of_small_tables_are_complete(spark):
                                       "vec_id long, embedding array<double>")
         counts = nearest_vectors(table, table).groupBy("query_id").count().collect()
         assert [r["count"] for r in counts] == [min(5, n - 1)] * n
+
+
+def test_spans_are_reconciled_like_in_pairs():
+    rng = random.Random(3)
+
+    def span():
+        start = rng.randrange(300)
+        return Span(start, start + rng.randint(1, 12), rng.choice(KINDS))
+
+    for _ in range(50):
+        scored, taken = [(rng.randrange(5), span()) for _ in range(60)], sorted(span() for _ in range(10))
+        kept = []
+        for _, s in sorted(scored, key=lambda x: (-x[0], x[1])):
+            if all(s.end <= k.start or k.end <= s.start for k in kept):
+                kept.append(s)
+        assert reconcile(scored) == sorted(kept)
+        assert apart(kept, taken) == [s for s in kept if all(s.end <= t.start or t.end <= s.start for t in taken)]
+
+
+def test_a_hundred_thousand_spans_in_one_text():
+    scored = [(i % 7, Span(8 * i, 8 * i + 7 + i % 3, "phone", False)) for i in range(100_000)]
+    kept = reconcile(scored)
+    assert len(kept) > 60_000 and len(apart(kept, kept[::2])) == len(kept) // 2
