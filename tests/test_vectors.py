@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tessera.ml.lsh import HyperplaneLSH, HyperplaneLSHModel
-from tessera.operators.similarity import close_pairs
+from tessera.operators.similarity import CellTree, close_pairs
 from tessera.plans import reference_sql
 from tessera.plans import vectors as V
 
@@ -117,6 +117,20 @@ def test_close_pairs_match_brute_force(spark):
     assert got == want
 
 
+def test_cells_stay_small_as_vectors_grow():
+    """Four times the vectors must not bring anywhere near sixteen times the comparisons."""
+    rng = np.random.default_rng(2)
+    compared = []
+    for n in (5_000, 20_000):
+        X = np.vstack([np.repeat(rng.normal(size=(n // 50, 16)), 35, axis=0), rng.normal(size=(n - n // 50 * 35, 16))])
+        X = 1.2 * X + 0.1 * rng.normal(size=X.shape)
+        tree = CellTree.fit(X, 0.5, 256)
+        _, cells, home = tree.visits(X, 0.5, True)
+        assert home.sum() == n
+        compared.append(np.bincount(cells, minlength=tree.cells) @ np.bincount(cells[home], minlength=tree.cells))
+    assert compared[1] < 8 * compared[0]
+
+
 def test_approx_join_recall(spark, sf001):
     exact = {(r.vec_id_a, r.vec_id_b) for r in V.exact_similarity_join(spark, sf001).collect() if r.vec_id_a < r.vec_id_b}
     approx = V.approx_similarity_join(spark, sf001).collect()
