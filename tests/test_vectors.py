@@ -131,6 +131,17 @@ def test_cells_stay_small_as_vectors_grow():
     assert compared[1] < 8 * compared[0]
 
 
+def test_crowded_cells_are_compared_in_blocks(spark):
+    rng = np.random.default_rng(4)
+    X = np.vstack([np.zeros((40, 3)), rng.normal(size=(160, 3))])
+    df = spark.createDataFrame([(i, x.tolist(), f"k{i}") for i, x in enumerate(X)] + [(200, None, "none")],
+                               "id long, v array<double>, key string")
+    rows = close_pairs(df, "id", "v", 3, 0.3, keep=("key",), cell_size=20, block=7).collect()
+    near = np.linalg.norm(X[:, None] - X[None], axis=2) < 0.3
+    assert sorted((r.id_a, r.id_b) for r in rows) == [tuple(map(int, p)) for p in np.argwhere(near)]
+    assert all((r.key_a, r.key_b) == (f"k{r.id_a}", f"k{r.id_b}") for r in rows)
+
+
 def test_approx_join_recall(spark, sf001):
     exact = {(r.vec_id_a, r.vec_id_b) for r in V.exact_similarity_join(spark, sf001).collect() if r.vec_id_a < r.vec_id_b}
     approx = V.approx_similarity_join(spark, sf001).collect()
