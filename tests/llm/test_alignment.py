@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tessera.llm.alignment import align, align_tokenizers, product, token_bytes
+from tessera.llm.alignment import align, align_tokenizers, group_pairs, product, token_bytes
 from tessera.llm.encoding import byte_symbols
 from tessera.llm.jobs import document_token_alignment
 from tessera.sources.tables import read_table
@@ -109,3 +109,10 @@ def test_incidence_product():
         found = align(a, b)
         groups = [np.eye(len(found.group_links), dtype=int)[g] for g in (found.group_a, found.group_b)]
         assert found.group_links.sum() == (groups[0] @ groups[1].T).sum()
+
+
+def test_pairs_within_groups_come_from_the_product_in_slices():
+    group_a, group_b = np.repeat([0, 1, 2, 3], [1, 7, 2, 1]), np.repeat([0, 1, 2, 3], [2, 9, 1, 1])
+    for entries in (1, 10, 30, 1000):
+        assert group_pairs(group_a, group_b, entries).tolist() == [2, 63, 2, 1]
+    assert len(group_pairs(group_a[:0], group_b[:0])) == 0
