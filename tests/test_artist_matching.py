@@ -3,7 +3,11 @@
 import itertools
 import random
 from collections import Counter
+from fractions import Fraction
 
+from pyspark.sql import functions as F
+
+from tessera.operators.set_pairs import meeting_points, similar_sets
 from tessera.plans.artists import artist_name_groups, similar_artists
 from tessera.sources.tables import read_table
 
@@ -41,6 +45,29 @@ def test_similar_tag_sets(spark, tmp_path):
     assert _pairs(similar_artists(spark, _write(spark, tmp_path, rows))) == expected
 
 
+def test_sets_of_frequent_members_seldom_meet(spark):
+    """Where every member is frequent, only few pairs of sets may be compared."""
+    rng, tags = random.Random(5), range(200)
+    sets = sorted({tuple(sorted(rng.sample(tags, rng.randint(5, 12)))) for _ in range(3000)})
+    df = spark.createDataFrame([(i, list(s)) for i, s in enumerate(sets)], "set long, codes array<long>")
+    points = df.select("set", F.size("codes").alias("size"), F.inline(meeting_points(F.col("codes"), Fraction(3, 5), 5, 16)))
+    held = Counter((r["size"], r.other, r.first, r.second) for r in points.collect())
+    met = sum(n * held[other, size, *members] for (size, other, *members), n in held.items()) / 2
+    assert met < 0.01 * len(sets) ** 2 / 2
+
+
+def test_large_sets_are_compared_with_small_ones(spark):
+    rng, rows = random.Random(6), []
+    for i in range(300):
+        first = 20 * rng.randrange(4)
+        rows.append((i, [f"t{t}" for t in range(first, first + 30) if rng.random() < rng.choice([0.5, 0.9, 1.0])]))
+    found = similar_sets(spark.createDataFrame(rows, "id long, tags array<string>"), "id", "tags", Fraction(3, 5)).collect()
+    sets = [set(t) for _, t in rows]
+    expected = {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(range(300), 2)
+                if 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert len(found) == len(expected) > 1000 and {(r.id_a, r.id_b): r.n_shared for r in found} == expected
+
+
 def test_similar_artists_of_a_table(spark, sf0001):
     rows = [tuple(r) for r in read_table(spark, sf0001, "artists", ["mbid", "artist_lastfm", "tags_lastfm"]).collect()]
     assert _pairs(similar_artists(spark, sf0001)) == _similar(rows)
