@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tessera.ml.lsh import HyperplaneLSH, HyperplaneLSHModel
-from tessera.operators.similarity import CellTree, close_pairs
+from tessera.operators.similarity import CellTree, close_pairs, count_close_pairs
 from tessera.plans import reference_sql
 from tessera.plans import vectors as V
 
@@ -142,6 +142,29 @@ def test_crowded_cells_are_compared_in_blocks(spark):
     assert all((r.key_a, r.key_b) == (f"k{r.id_a}", f"k{r.id_b}") for r in rows)
 
 
+def test_counted_pairs_of_many_copies(spark, tmp_path):
+    """Two close vectors with 100,000 copies each have far too many pairs to list."""
+    n, planes = 100_000, [(0, [1.0, 0.0]), (1, [-1.0, 0.0])]
+    vector = F.when(F.col("vec_id") % 2 == 0, F.array(F.lit(0.1), F.lit(1.0))).otherwise(F.array(F.lit(-0.1), F.lit(1.0)))
+    spark.range(2 * n).toDF("vec_id").withColumn("features", vector).write.parquet(f"{tmp_path}/feature_vectors.parquet")
+    spark.createDataFrame(planes, "plane_id int, normal array<double>").write.parquet(f"{tmp_path}/hyperplanes.parquet")
+    assert tuple(V.lsh_join_recall(spark, str(tmp_path)).first())[:2] == (2 * n * (2 * n - 1), 2 * n * (n - 1))
+
+
+def test_counted_pairs_match_the_listed_ones(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(400, 3)).round(1)
+    X[::9] = X[0]
+    ids = [None if i % 50 == 3 else i // 2 if i < 60 else i for i in range(400)]  # some ids repeat or are missing
+    rows = [(i, v.tolist(), [int(v[0] > 0), int(v[1] > 0)]) for i, v in zip(ids, X)] + [(900, None, None), (901, [0.0, float("nan"), 0.0], None)]
+    df = spark.createDataFrame(rows, "id long, v array<double>, keys array<int>")
+    listed = close_pairs(df, "id", "v", 3, 0.5, keep=("keys",), cell_size=40).where("id_a != id_b")
+    agree = F.exists(F.zip_with("keys_a", "keys_b", lambda p, q: p == q), lambda e: e)
+    expected = listed.agg(F.count("id_a"), F.count_if(agree)).first()
+    assert tuple(count_close_pairs(df, "id", "v", "keys", 0.5, cell_size=40, block=30).first()) == tuple(expected)
+    assert 0 < expected[1] < expected[0]
+
+
 def test_approx_join_recall(spark, sf001):
     exact = {(r.vec_id_a, r.vec_id_b) for r in V.exact_similarity_join(spark, sf001).collect() if r.vec_id_a < r.vec_id_b}
     approx = V.approx_similarity_join(spark, sf001).collect()
