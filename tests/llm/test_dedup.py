@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.llm import suffix_dedup
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.simhash import beyond, bucket_links, fingerprint, near_duplicates
-from tessera.llm.suffix_dedup import anchors, deal, marks_of, remove_repeats, shared_leads, split_sorted, squeeze, suffixes, unsqueeze
+from tessera.llm.suffix_dedup import anchors, deal, marks_of, pack, remove_repeats, shared_leads, split_sorted, squeeze, suffixes, unsqueeze
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SPACE = " \t\n\x0b\x0c\r"
@@ -137,6 +138,28 @@ def test_frequent_leads_are_dealt_over_many_buckets(spark):
     assert got == _without_repeats(rows)
 
 
+def test_blocks_grow_no_faster_than_the_table(spark, monkeypatch):
+    rng = random.Random(9)
+    base = ["".join(rng.choices(string.ascii_lowercase, k=300)) for _ in range(30)]
+    rows = [(i, rng.choice(base)[(a := rng.randint(0, 200)) :][:90] + rng.choice(base)[a:]) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    sent = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        sent.add(1)
+        return pack(rows)
+
+    monkeypatch.setattr(suffix_dedup, "pack", counted)
+    blocks = []
+    for alone in (10_000, 4):  # each bucket for itself, then several together
+        monkeypatch.setattr(suffix_dedup, "ALONE", alone)
+        before = sent.value
+        found = remove_repeats(table, bucket_suffixes=40, held_suffixes=5_000).collect()
+        assert sorted((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found) == _without_repeats(rows)
+        blocks.append(sent.value - before)
+    assert 0 < blocks[1] < blocks[0] / 3
+
+
 def test_repeated_passages(spark, empty):
     random.seed(4)
     base = ["".join(random.choice("ab c") for _ in range(200)) for _ in range(3)]
