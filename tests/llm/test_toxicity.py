@@ -47,6 +47,18 @@ def test_finds_inflected_insults_in_held_out_texts(spark, docs, empty):
     assert all(r[0] < 0.7 for r in docs.select(unlabelled.score(F.col("text"))).collect())
 
 
+def test_learns_from_every_text_over_several_shards(spark):
+    # All toxic texts are long, so nothing is learnt unless long texts take part.
+    filler = " ta ren mi sol the ku" * 1000
+    rows = [(i, text + filler * toxic, toxic) for i, text, toxic in _texts(random.Random(5), 1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.where("doc_id < 1000"), table, shard_chars=3_000_000)
+    short = F.substring_index("text", filler, 1)
+    scored = table.where("doc_id >= 1000").withColumn("score", model.score(short)).collect()
+    flagged = {toxic: np.mean([r.score >= 0.7 for r in scored if r.toxic == toxic]) for toxic in (0, 1)}
+    assert flagged[1] > 0.8 and flagged[0] < 0.05
+
+
 def test_job_scores_every_document(spark, sf001):
     labels = {r.doc_id: r.toxic for r in read_table(spark, sf001, "labels").collect()}
     found = document_toxicity(spark, sf001).collect()
