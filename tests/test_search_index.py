@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tessera.operators.search_index import blocks_to_open
+from tessera.operators.search_index import blocks_to_open, index_blocks
 from tessera.plans.reviews import PHRASES, review_search, review_search_index, search_reviews
 from tessera.sources.tables import read_table
 
@@ -44,6 +44,15 @@ def test_index_of_a_table(spark, sf0001, tmp_path):
     assert sorted(by_index.collect()) == sorted(review_search(spark, sf0001).collect())
 
 
+def test_index_deals_pairs_of_token_and_document_once(spark):
+    docs = spark.range(500).selectExpr("id", "array('all', concat('w', id % 7), concat('own', id)) AS tokens")
+    blocks = index_blocks(docs, "id")
+    found = {(r.token, r.block): r.n_docs for r in blocks.collect()}
+    assert [found["all", b] for b in (1, 2, 3, 4)] == [128, 128, 128, 116] and len(found) == 4 + 7 + 500
+    # The lists of each token are cut where they lie: their lengths come from the same shuffle.
+    assert "ReusedExchange" in blocks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_opens_few_blocks(spark, tmp_path):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(300)] + ["with", "view", "room", "near", "airport"] * 12
