@@ -26,17 +26,13 @@ def clean_text(c: str | Column) -> Column:
     return F.regexp_replace(F.btrim(lowered, F.lit(" ")), "[^a-z0-9]+", " ")
 
 
-def tokens(clean: str | Column) -> Column:
-    """Array of kept tokens of cleaned text, in text order.
-
-    Cleaned text holds only ``a-z``, ``0-9`` and single spaces, so dropping one-letter
-    words is one regular-expression pass over the whole string, and the empty pieces it
-    leaves are removed with ``array_remove``; no per-token lambda runs.
-    """
-    without_letters = F.regexp_replace(col_of(clean), r"\b[a-z]\b", "")
-    return F.array_remove(F.split(without_letters, " ", -1), "")
+def text_tokens(c: str | Column) -> Column:
+    """Kept tokens straight from raw text: one pass finds every longer word and lone digit."""
+    lowered = F.translate(col_of(c), ASCII_UPPER, ASCII_LOWER)
+    return F.regexp_extract_all(lowered, F.lit("[a-z0-9]{2,}|[0-9]"), F.lit(0))
 
 
-def text_tokens(c: str | Column) -> Column:
-    """Kept tokens straight from raw text."""
-    return tokens(clean_text(c))
+# The same tokens from UTF-8 bytes inside a task: ``text.translate(WORD_BYTES).split()`` without
+# ``LETTERS``. ASCII letters become lower case, digits stay, and all other bytes become spaces.
+WORD_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else ord(" ") for b in range(256))
+LETTERS = frozenset(c.encode() for c in ASCII_LOWER)

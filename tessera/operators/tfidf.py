@@ -12,12 +12,14 @@ to every document costs one partial row per task. The vocabulary is a top-k resu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_text, text_tokens
+from tessera.functions.text import LETTERS, WORD_BYTES, clean_text, text_tokens
 from tessera.operators.ordering import top_k
 from tessera.session import freeze
 
@@ -57,6 +59,25 @@ def document_frequency(docs: DataFrame) -> DataFrame:
     return occ.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
 
 
+def text_document_frequency(df: DataFrame, text_col: str) -> DataFrame:
+    """``document_frequency`` straight from a text column, also of a stream.
+
+    Texts are split and counted by the Arrow batch, so that Spark adds up one row for each
+    different token of a batch instead of one for each token of every document.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column(0).cast(pa.large_binary()).to_pylist():
+                found.update(set(text.translate(WORD_BYTES).split()) - LETTERS)
+            names = pa.array(list(found), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([names, pa.array(found.values(), pa.int64())], ["token", "df"])
+
+    texts = df.where(F.col(text_col).isNotNull()).select(text_col)
+    return texts.mapInArrow(count, "token string, df long").groupBy("token").agg(F.sum("df").alias("df"))
+
+
 def inverse_frequency(docs: DataFrame) -> DataFrame:
     """``(token, df, idf)`` of every token."""
     return document_frequency(docs).select(

@@ -13,7 +13,7 @@ from tessera.ml.solvers import gram_of, gram_sums, least_squares
 from tessera.operators import tags as tg
 from tessera.operators.listings import price_of
 from tessera.operators.ordering import top_k
-from tessera.operators.tfidf import documents
+from tessera.operators.tfidf import text_document_frequency
 from tessera.streaming.sinks import BATCH, BatchPartitionSink, latest, read_batches
 
 
@@ -108,10 +108,7 @@ def read_price_moments(spark: SparkSession, sink: str) -> DataFrame:
 # Running document frequency of review tokens.
 
 def start_document_frequency(reviews: DataFrame, checkpoint: str, sink: str, trigger: dict | None = None) -> StreamingQuery:
-    docs = documents(reviews, "review_id", "review")
-    occ = docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
-    df = occ.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    return _update(df, "document_frequency", checkpoint, sink, trigger)
+    return _update(text_document_frequency(reviews, "review"), "document_frequency", checkpoint, sink, trigger)
 
 
 def read_document_frequency(spark: SparkSession, sink: str) -> DataFrame:

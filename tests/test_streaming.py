@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.ml.linreg import LinearRegressionGDModel
+from tessera.operators.tfidf import document_frequency, documents
 from tessera.streaming import jobs as S
 
 
@@ -47,6 +48,25 @@ def test_price_moments_stream(spark, tmp_path):
     assert (r.n, r.mean, r.var_pop) == (2, 200.0, 10000.0)
 
 
+def test_document_frequency_stream_adds_up_counted_texts(spark, tmp_path):
+    inbox, ck, sink = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    schema = "review_id long, review string"
+    # Made-up texts: copies, empty and missing ones, lone letters and digits, other scripts, the Kelvin sign.
+    texts = ["Good, good ROOM 7", "Good, good ROOM 7", None, "", " a b\tc\n", "café отель 12-7 x9", "\u212aelvin İstanbul z", "don't"]
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    for part in (texts[:3], texts[3:]):
+        spark.createDataFrame([(i, t) for i, t in enumerate(part)], schema).repartition(2).write.mode("append").parquet(inbox)
+        q = S.start_document_frequency(stream(), ck, sink)
+        q.awaitTermination()
+        assert q.exception() is None
+        # Texts are counted before Spark sees their tokens: no row for each token of each text.
+        assert "explode" not in q._jsq.explainInternal(False)
+    got = {r.token: r.df for r in S.read_document_frequency(spark, sink).collect()}
+    assert got == {"good": 2, "room": 2, "7": 3, "caf": 1, "12": 1, "x9": 1, "elvin": 1, "stanbul": 1, "don": 1}
+    docs = documents(spark.createDataFrame(list(enumerate(texts)), schema), "review_id", "review")
+    assert got == {r.token: r.df for r in document_frequency(docs).collect()}
+
+
 def test_scoring_stream_has_no_duplicates(spark, tmp_path):
     inbox, ck, sink = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
     schema = "row_id long, features array<double>, label double"
